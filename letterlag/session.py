@@ -1,13 +1,13 @@
 """Session construction and shared-storage helpers.
 
 Intermediate tables, job ledgers and streaming checkpoints live under the
-cluster's shared checkpoint folder (``spark.checkpoint.dir``).  The library
-never invents a machine-local folder: callers that run without a configured
-folder (unit tests, a laptop) set one before calling.
+cluster's shared checkpoint folder (``spark.checkpoint.dir``).  Only a
+single-machine session without one gets a scratch folder of its own.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,15 +46,21 @@ def build_session(master: str | None = None, app_name: str = "letterlag",
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as configured on the session."""
-    configured = spark.conf.get(CHECKPOINT_CONF, None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
-    if not configured:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; configure a shared folder for "
-            "intermediate tables and checkpoints")
-    return configured.rstrip("/")
+    """The cluster's shared checkpoint folder, as configured on the session.
+
+    A single-machine session (``local`` master) without one gets a fresh
+    scratch folder, set on the session so later jobs share it; on a cluster
+    the setting is required, because a machine-local folder would not be
+    visible to the other executors.
+    """
+    configured = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    if configured:
+        return configured.rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        return ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="letterlag-"))
+    raise RuntimeError(
+        f"{CHECKPOINT_CONF} is not set; configure a shared folder for "
+        "intermediate tables and checkpoints")
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
