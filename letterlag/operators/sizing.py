@@ -14,11 +14,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 
+# Outcomes of size checks, per application and plan, so a plan used by
+# several reports is counted once.
+_CHECKED: dict[tuple[str, int, int], bool] = {}
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """``df`` with a broadcast hint if it has at most ``max_rows`` rows."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
+    if key not in _CHECKED:
+        _CHECKED[key] = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if _CHECKED[key] else df
 
 
 def keep_first(df: DataFrame, by: list[str], order: list) -> DataFrame:

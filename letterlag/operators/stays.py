@@ -14,6 +14,10 @@ from pyspark.sql.window import Window
 
 from letterlag.config import DEFAULT_RULES, Rules
 from letterlag.functions.dates import nights as nights_expr
+from letterlag.operators.sizing import bounded_broadcast
+
+# Units joined with their centres: bounded by the number of units.
+UNIT_DIM_MAX_ROWS = 200_000
 
 
 def live_stays(stays: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -61,14 +65,19 @@ def with_nights(bounds: DataFrame) -> DataFrame:
     return bounds.withColumn("nights", nights_expr("entered_at", "admitted_at", "discharged_at"))
 
 
-def attach_discharge_centre(bounds: DataFrame, units: DataFrame, centres: DataFrame) -> DataFrame:
-    """The discharging unit's centre; unknown units or centres drop the row."""
+def unit_centres(units: DataFrame, centres: DataFrame) -> DataFrame:
+    """Units with their centre (inner: units without a known centre go).
+    Both are organisation lookups; the result is at most one row per unit."""
     centre = centres.select("centre_id", "centre_code",
                             F.col("long_label").alias("centre_long"),
                             F.col("short_label").alias("centre_short"))
-    return (bounds.join(units.select(F.col("unit_code").alias("last_unit"), "centre_id"),
-                        "last_unit")
-            .join(centre, "centre_id"))
+    return units.select(F.col("unit_code").alias("last_unit"), "centre_id").join(centre, "centre_id")
+
+
+def attach_discharge_centre(bounds: DataFrame, units: DataFrame, centres: DataFrame) -> DataFrame:
+    """The discharging unit's centre; unknown units or centres drop the row."""
+    dim = bounded_broadcast(unit_centres(units, centres), UNIT_DIM_MAX_ROWS)
+    return bounds.join(dim, "last_unit")
 
 
 ELIGIBLE_STAY_COLUMNS = ("stay_id", "stay_no", "patient_id", "stay_type", "admitted_at",

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from letterlag.operators.sizing import bounded_broadcast
 
 L, S, I, D = T.LongType(), T.StringType(), T.IntegerType(), T.DateType()
 TS = T.TimestampNTZType()
@@ -104,12 +103,24 @@ def conform_deliveries(raw: DataFrame) -> DataFrame:
     return raw.select(*cols)
 
 
+# Size checks already made, per application and lookup path.
+_CHECKED_LOOKUPS: dict[tuple[str, str], bool] = {}
+
+
+def _small_lookup(spark: SparkSession, path: str, df: DataFrame) -> bool:
+    key = (spark.sparkContext.applicationId, path)
+    if key not in _CHECKED_LOOKUPS:
+        _CHECKED_LOOKUPS[key] = df.limit(LOOKUP_MAX_ROWS + 1).count() <= LOOKUP_MAX_ROWS
+    return _CHECKED_LOOKUPS[key]
+
+
 @dataclass
 class HospitalTables:
     """Lazy access to the source tables of one extract folder.
 
-    Lookup tables come back wrapped in a broadcast hint when their size has
-    been checked; large tables are left to the optimizer.
+    Lookup tables come back wrapped in a broadcast hint once their row count
+    has been checked (once per application); large tables are left to the
+    optimizer.
     """
 
     spark: SparkSession
@@ -121,7 +132,7 @@ class HospitalTables:
             raise AttributeError(name)
         if name not in self._cache:
             df = read_table(self.spark, self.data_dir, name)
-            if name in LOOKUPS:
-                df = bounded_broadcast(df, LOOKUP_MAX_ROWS)
+            if name in LOOKUPS and _small_lookup(self.spark, table_path(self.data_dir, name), df):
+                df = F.broadcast(df)
             self._cache[name] = df
         return self._cache[name]
