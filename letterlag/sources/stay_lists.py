@@ -68,8 +68,9 @@ def read_stay_ids_text(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _unquote(field: Column) -> Column:
-    inner = F.regexp_extract(field, r'^\s*"(.*)"\s*$', 1)
-    quoted = field.rlike(r'^\s*".*"\s*$')
+    # (?s): a quoted value may hold a CR or LF.
+    inner = F.regexp_extract(field, r'(?s)^\s*"(.*)"\s*$', 1)
+    quoted = field.rlike(r'(?s)^\s*".*"\s*$')
     return F.when(quoted, F.regexp_replace(inner, '""', '"')).otherwise(field)
 
 

@@ -112,3 +112,12 @@ def test_workbook_lists_read_the_first_sheet(spark, tmp_path):
         ("list_1.xlsx", 1, 1000000001), ("list_1.xlsx", 2, 42)]
     bad = [os.path.basename(r.source_file) for r in unusable_lists(read_xlsx_rows(spark, str(folder))).collect()]
     assert bad == ["list_2.xlsx"]
+
+
+def test_csv_quoted_value_with_carriage_return(spark, tmp_path):
+    folder = tmp_path / "csvcr"
+    folder.mkdir()
+    # Made-up upload whose value kept a CR inside its quotes.
+    (folder / "list_3.csv").write_bytes(b'"commentaire","sejour"\n"","123\r"\n"","4"\n')
+    rows = read_stay_ids_csv(spark, str(folder)).collect()
+    assert sorted((r.line_no, r.stay_no) for r in rows) == [(1, 123), (2, 4)]
