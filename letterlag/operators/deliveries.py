@@ -34,9 +34,11 @@ def deliveries_for_stays(deliveries: DataFrame, stay_numbers: DataFrame,
     with no date filter; repeated rows stay repeated.
 
     A left semi-join: the list is deduplicated on the fly and never
-    collected, and a small list is broadcast by the optimizer.
+    collected, and a small list is broadcast by the optimizer.  Stay numbers
+    are positive, so null, zero and negative numbers (which can be frequent
+    in the log) are dropped at the scan instead of meeting in one task.
     """
-    letters = filter_letter_deliveries(deliveries, rules)
+    letters = filter_letter_deliveries(deliveries, rules).where(F.col("stay_no") > 0)
     return letters.join(stay_numbers.select("stay_no"), "stay_no", "left_semi").select(*DELIVERY_COLUMNS)
 
 

@@ -120,9 +120,9 @@ def orphan_pairs(letters: DataFrame, stays: DataFrame, rules: Rules = DEFAULT_RU
 
 
 def cohort_rows(pairs: DataFrame, outbox: DataFrame, matched: bool,
-                rules: Rules = DEFAULT_RULES) -> DataFrame:
+                rules: Rules = DEFAULT_RULES, distinct: bool = True) -> DataFrame:
     """Apply the pair rules, attach outbox entries and shape the 25-column
-    cohort record; distinct rows."""
+    cohort record; distinct rows unless the caller deduplicates later."""
     kept = pairs.where(pair_rules(rules))
     entries = outbox.select("document_id", "sent_at", "status_id")
     rows = kept.join(entries, "document_id", "left")
@@ -131,7 +131,7 @@ def cohort_rows(pairs: DataFrame, outbox: DataFrame, matched: bool,
         centre = F.col("centre_short")
     else:
         stay_no, centre = F.col("stay_no"), F.col("centre_long")
-    return rows.select(
+    rows = rows.select(
         F.year("discharged_at").alias("year"),
         month_name("discharged_at").alias("month"),
         day_delay("validated_at", "discharged_at").alias("validation_delay"),
@@ -145,17 +145,20 @@ def cohort_rows(pairs: DataFrame, outbox: DataFrame, matched: bool,
         "created_at", "modified_at", "validated_at",
         F.to_date("sent_at").alias("ehr_sent_on"),
         decode_send_status("status_id").alias("send_status"),
-    ).distinct()
+    )
+    return rows.distinct() if distinct else rows
 
 
 def link_letters(letters: DataFrame, stays: DataFrame, outbox: DataFrame,
-                 rules: Rules = DEFAULT_RULES) -> DataFrame:
-    return cohort_rows(link_pairs(letters, stays), outbox, matched=False, rules=rules)
+                 rules: Rules = DEFAULT_RULES, distinct: bool = True) -> DataFrame:
+    return cohort_rows(link_pairs(letters, stays), outbox, matched=False, rules=rules,
+                       distinct=distinct)
 
 
 def match_orphan_letters(letters: DataFrame, stays: DataFrame, outbox: DataFrame,
-                         rules: Rules = DEFAULT_RULES) -> DataFrame:
-    return cohort_rows(orphan_pairs(letters, stays, rules), outbox, matched=True, rules=rules)
+                         rules: Rules = DEFAULT_RULES, distinct: bool = True) -> DataFrame:
+    return cohort_rows(orphan_pairs(letters, stays, rules), outbox, matched=True, rules=rules,
+                       distinct=distinct)
 
 
 def validation_problems() -> Column:

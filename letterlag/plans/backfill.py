@@ -63,12 +63,15 @@ def completed_windows(spark: SparkSession, folder: str) -> DataFrame | None:
 
 
 def run_backfill(t: HospitalTables, start: dt.date, end: dt.date, folder: str,
-                 rules: Rules = DEFAULT_RULES, windows_per_job: int = 16,
+                 rules: Rules = DEFAULT_RULES, windows_per_job: int | None = None,
                  stop_after_jobs: int | None = None) -> DataFrame | None:
     """Fetch all pending windows and return the deduplicated deliveries.
 
-    ``stop_after_jobs`` ends the run early (returning None), as an
-    interruption would; running again resumes from the ledger.
+    Each job scans the delivery log once, so by default all pending windows
+    go in one job; a smaller ``windows_per_job`` gives finer restart points
+    at the cost of one scan per job.  ``stop_after_jobs`` ends the run early
+    (returning None), as an interruption would; running again resumes from
+    the ledger.
     """
     spark = t.spark
     plan = plan_windows(t, start, end, folder, rules)
@@ -79,10 +82,11 @@ def run_backfill(t: HospitalTables, start: dt.date, end: dt.date, folder: str,
     pending = [w for w in all_windows if w not in done]
     letters = filter_letter_deliveries(t.deliveries, rules).select(*DELIVERY_COLUMNS)
     jobs = 0
-    for i in range(0, len(pending), windows_per_job):
+    step = windows_per_job or max(len(pending), 1)
+    for i in range(0, len(pending), step):
         if stop_after_jobs is not None and jobs >= stop_after_jobs:
             return None
-        batch = pending[i:i + windows_per_job]
+        batch = pending[i:i + step]
         stays = plan.where(F.col("window_no").isin(batch))
         rows = letters.join(stays, "stay_no").select(*DELIVERY_COLUMNS, "window_no")
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -34,12 +34,15 @@ def letters_in_scope(t: HospitalTables, rules: Rules = DEFAULT_RULES) -> DataFra
 
 def raw_cohort(t: HospitalTables, stays: DataFrame, rules: Rules = DEFAULT_RULES,
                with_matched: bool = True) -> DataFrame:
-    """Distinct union of linked and matched cohort rows, before validation."""
+    """Distinct union of linked and matched cohort rows, before validation.
+
+    The two branches are deduplicated together, in one shuffle.
+    """
     letters = letters_in_scope(t, rules)
-    linked = link_letters(letters, stays, t.outbox, rules)
+    linked = link_letters(letters, stays, t.outbox, rules, distinct=False)
     if not with_matched:
-        return linked
-    matched = match_orphan_letters(letters, stays, t.outbox, rules)
+        return linked.distinct()
+    matched = match_orphan_letters(letters, stays, t.outbox, rules, distinct=False)
     return linked.unionByName(matched).distinct()
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from letterlag.config import CORRECTED_RULES, DEFAULT_RULES
+from letterlag.functions.text import percent
 from letterlag.operators import deliveries as D
 from letterlag.operators import indicators as I
 from letterlag.operators import letters as LT
@@ -555,3 +556,30 @@ def stream_dedupe_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_send_status(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_folder(spark, "stream_daily_send_status")
     return SD.run_daily_status_stream(spark, data_dir, folder)
+
+
+# --- additional reports ----------------------------------------------------------
+
+def stays_without_letter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eligible stays discharged in the period that have no cohort row: the
+    stays the delay indicators cannot see (letter missing, late, mis-filed
+    or of another service)."""
+    t = _t(spark, data_dir)
+    stays = PE.filter_period(stays_in_scope(t), DEFAULT_START, DEFAULT_END)
+    covered = period_analysis(t).cohort.select("stay_id").distinct()
+    return stays.join(covered, "stay_id", "left_anti").select(
+        "stay_id", "stay_no", "discharged_at", "last_unit",
+        F.col("centre_long").alias("service"))
+
+
+def same_day_rate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly trend over all services: letters, same-day validations and
+    their share, mean and exact median send delay."""
+    delays = _delays(spark, data_dir).withColumn("month", F.trunc("discharged_on", "month"))
+    j0 = F.col("validation_delay") == 0
+    agg = delays.groupBy("month").agg(
+        F.count(F.lit(1)).alias("total"), F.count_if(j0).alias("j0"),
+        F.avg("send_delay").alias("_mean"), F.median("send_delay").alias("_median"))
+    return agg.select("month", "total", "j0", percent("j0", "total").alias("j0_pct"),
+                      F.bround("_mean", 1).alias("mean_send"),
+                      F.bround("_median", 1).alias("median_send"))

@@ -379,3 +379,18 @@ FROM (SELECT v.*, CAST(floor((v.value - s.lo) / s.width) AS INTEGER) AS b
       FROM measure_values v JOIN stats s USING (measure) WHERE v.value IS NOT NULL) v
 JOIN stats s USING (measure)
 GROUP BY v.measure, s.lo, s.width, b"""
+
+# --- additional reports ----------------------------------------------------------
+
+STAYS_WITHOUT_LETTER_SQL = f"""WITH {DELAYS_CTE}
+SELECT stay_id, stay_no, discharged_at, last_unit, centre_long AS service FROM eligible_stays
+WHERE discharged_at BETWEEN TIMESTAMP '2023-01-01 00:00:00' AND TIMESTAMP '2025-01-01 00:00:00'
+  AND stay_id NOT IN (SELECT stay_id FROM period_cohort)"""
+
+SAME_DAY_RATE_BY_MONTH_SQL = f"""WITH {DELAYS_CTE}
+SELECT month, total, j0, round_even(100.0 * j0 / total, 1) AS j0_pct,
+       round_even(mean_send, 1) AS mean_send, round_even(median_send, 1) AS median_send
+FROM (SELECT CAST(date_trunc('month', discharged_on) AS DATE) AS month, count(*) AS total,
+             count(*) FILTER (WHERE validation_delay = 0) AS j0,
+             avg(send_delay) AS mean_send, median(send_delay) AS median_send
+      FROM letter_delays GROUP BY 1)"""
