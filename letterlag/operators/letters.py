@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from letterlag.config import DEFAULT_RULES, Rules
-from letterlag.functions.text import decode_send_status, ehr_equals, ehr_key
+from letterlag.functions.text import decode_send_status, ehr_equals
 from letterlag.operators.sizing import bounded_broadcast
 
 # Folder links joined with their centres: two organisation lookups, small.
@@ -95,7 +95,3 @@ def classify_specialty(rules: Rules = DEFAULT_RULES) -> Column:
             cond = cond & ehr_equals("folder_label", rule.folder_label)
         expr = F.when(cond, F.lit(rule.specialty)) if expr is None else expr.when(cond, F.lit(rule.specialty))
     return F.col("folder_centre") if expr is None else expr.otherwise(F.col("folder_centre"))
-
-
-__all__ = ["first_validation", "exclude_form_labels", "attach_folder_centres",
-           "outbox_send_status", "eligible_letters", "classify_specialty", "ehr_key"]

@@ -1,9 +1,12 @@
 """Eligible stays: live, overnight stays with their first and last segment.
 
-Segments are shuffled once by ``stay_id``.  The last-unit entry is a window
-over (stay, unit), which that partitioning already satisfies, and the joins
-of first and last segments with the stay reuse it, so the whole step costs
-one shuffle of segments and one of stays.
+Segments are hash-partitioned by ``stay_id``.  The last-unit entry is a
+window over (stay, unit), which that partitioning already satisfies, and the
+last-segment rows come out of the same window, so the join of last segments
+with the stay needs no further shuffle.  The optimizer pushes the
+first-segment filter below the repartitioning, so first segments take a
+second, smaller shuffle of their own.  Tables bucketed by ``stay_id`` would
+remove both.
 """
 
 from __future__ import annotations

@@ -80,7 +80,9 @@ def run_backfill(t: HospitalTables, start: dt.date, end: dt.date, folder: str,
     ledger = completed_windows(spark, folder)
     done = set() if ledger is None else {r.window_no for r in ledger.distinct().collect()}
     pending = [w for w in all_windows if w not in done]
-    letters = filter_letter_deliveries(t.deliveries, rules).select(*DELIVERY_COLUMNS)
+    # The plan holds positive stay numbers only; other numbers never reach the join.
+    letters = (filter_letter_deliveries(t.deliveries, rules).where(F.col("stay_no") > 0)
+               .select(*DELIVERY_COLUMNS))
     jobs = 0
     step = windows_per_job or max(len(pending), 1)
     for i in range(0, len(pending), step):

@@ -28,6 +28,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from letterlag.functions.identifiers import digits_id
+from letterlag.operators.sizing import bounded_broadcast
+
+# Upper bound on file splits for broadcasting their line counts.
+MAX_SPLITS = 1_000_000
 
 # Headers recognised as the stay-number column, compared ignoring case.
 STAY_HEADERS = ("num_venue", "num_séjour", "numéro_séjour", "numéro de séjour", "numero_sejour",
@@ -56,6 +60,9 @@ def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     earlier = Window.partitionBy("source_file").orderBy("_block").rowsBetween(
         Window.unboundedPreceding, -1)
     splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    # One row per file split; joining by broadcast keeps each split's lines
+    # where they are instead of sending them all to one task under one key.
+    splits = bounded_broadcast(splits, MAX_SPLITS)
     return (lines.join(splits, ["source_file", "_block"])
             .withColumn("line_no", (F.col("_before") + F.col("_seq") - F.col("_first") + 1).cast("int"))
             .drop("_block", "_seq", "_first", "_n", "_before"))
