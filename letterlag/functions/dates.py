@@ -77,6 +77,11 @@ def format_day(day: Column | str) -> Column:
     return F.date_format(col(day), "dd/MM/yyyy")
 
 
+def parse_iso(text: Column | str) -> Column:
+    """ISO local date-time text to a zone-less timestamp; malformed text gives null."""
+    return col(text).try_cast("timestamp_ntz")
+
+
 def parse_day(text: Column | str) -> Column:
     """``d/m/yyyy`` text to a date; malformed text gives null."""
     return F.try_to_timestamp(col(text), F.lit("d/M/yyyy")).cast("date")

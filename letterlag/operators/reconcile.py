@@ -48,10 +48,19 @@ def outbox_distance(rules: Rules = DEFAULT_RULES) -> Column:
     return F.abs(send_offset("ehr_sent_on", "discharged_at"))
 
 
+def require_columns(df: DataFrame, columns, what: str) -> DataFrame:
+    """``df`` reduced to ``columns``; a missing one is a clear error."""
+    missing = [c for c in columns if c not in df.columns]
+    if missing:
+        raise ValueError(f"{what} lacks columns {missing}; it has {df.columns}")
+    return df.select(*columns)
+
+
 def closest_outbox_send(cohort: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per letter: the distinct analysis row whose outbox send is
     nearest to discharge; a letter never sent keeps one row."""
-    rows = cohort.select(*ANALYSIS_COLUMNS).distinct().withColumn("_d1", outbox_distance(rules))
+    rows = require_columns(cohort, ANALYSIS_COLUMNS, "cohort").distinct().withColumn(
+        "_d1", outbox_distance(rules))
     order = ([F.col("_d1").asc_nulls_last(), F.col("ehr_sent_on").asc_nulls_last(),
               F.col("stay_no").asc_nulls_last(), F.col("specialty").asc_nulls_last()]
              + [F.col(c).asc_nulls_last() for c in ("patient_no", "matched_stay_no", "entered_at",
@@ -69,9 +78,14 @@ def keyed_letters(closest: DataFrame) -> DataFrame:
                    & (F.col("stay_no") != 0)))
 
 
+DELIVERY_INPUT_COLUMNS = ("patient_no", "stay_no", "discharged_on", "sent_on", "stay_type",
+                          "recipient_role")
+
+
 def patient_deliveries(deliveries: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Distinct (patient key, stay, discharge day, send day, stay type) of
     deliveries addressed to the patient."""
+    deliveries = require_columns(deliveries, DELIVERY_INPUT_COLUMNS, "deliveries")
     return (filter_patient_recipient(deliveries, rules)
             .select(numeric_key("patient_no").alias("patient_key"), "stay_no",
                     "discharged_on", "sent_on", "stay_type")

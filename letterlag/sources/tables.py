@@ -84,6 +84,29 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def conform_table(df: DataFrame, name: str) -> DataFrame:
+    """Columns of ``df`` (any case) cast to the declared schema of table
+    ``name``; a missing column is an error, extra columns are dropped."""
+    present = {c.lower(): c for c in df.columns}
+    missing = [f.name for f in SCHEMAS[name].fields if f.name not in present]
+    if missing:
+        raise ValueError(f"{name}: missing columns {missing}")
+    return df.select(*[F.col(f"`{present[f.name]}`").cast(f.dataType).alias(f.name)
+                       for f in SCHEMAS[name].fields])
+
+
+def read_jdbc_table(spark: SparkSession, url: str, table: str, name: str,
+                    partition_column: str, lower: int, upper: int, partitions: int,
+                    properties: dict[str, str] | None = None) -> DataFrame:
+    """A source table read from a database in ``partitions`` parallel range
+    queries on a numeric column, conformed to the declared schema.  Filters
+    and column pruning are pushed into the database queries by Spark."""
+    df = spark.read.jdbc(url, table, column=partition_column, lowerBound=lower,
+                         upperBound=upper, numPartitions=partitions,
+                         properties=properties or {})
+    return conform_table(df, name)
+
+
 def read_deliveries_raw(spark: SparkSession, path: str) -> DataFrame:
     """The delivery log as stored: column names lower-cased, types untouched."""
     raw = spark.read.parquet(path)

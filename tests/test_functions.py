@@ -79,3 +79,29 @@ def test_reversed_period_is_an_error(spark):
     df = spark.createDataFrame([(dt.datetime(2024, 1, 2),)], "discharged_at timestamp_ntz")
     with pytest.raises(ValueError):
         filter_period(df, "2024-02-01", "2024-01-01")
+
+
+def test_iso_timestamps(spark):
+    from letterlag.functions.dates import parse_day, parse_iso
+    assert _one(spark, parse_iso, ["2024-03-04T14:00:00.123456", "2024-03-04 14:00", "nope", None]) == [
+        dt.datetime(2024, 3, 4, 14, 0, 0, 123456), dt.datetime(2024, 3, 4, 14, 0), None, None]
+    assert _one(spark, parse_day, ["1/2/2024", "04/03/2024", "32/01/2024", None]) == [
+        dt.date(2024, 2, 1), dt.date(2024, 3, 4), None, None]
+
+
+def test_tables_conform_to_declared_schemas(spark):
+    import pytest
+    from letterlag.sources.tables import conform_table
+    raw = spark.createDataFrame([("7", "U1", "extra")], "CENTRE_ID string, Unit_Code string, x string")
+    out = conform_table(raw, "units")
+    assert out.dtypes == [("unit_code", "string"), ("centre_id", "bigint")]
+    assert out.collect()[0].centre_id == 7
+    with pytest.raises(ValueError):
+        conform_table(raw.drop("Unit_Code"), "units")
+
+
+def test_analysis_input_needs_its_columns(spark):
+    import pytest
+    from letterlag.operators.reconcile import closest_outbox_send
+    with pytest.raises(ValueError, match="lacks columns"):
+        closest_outbox_send(spark.createDataFrame([(1,)], "letter_id long"))
