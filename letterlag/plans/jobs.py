@@ -28,7 +28,7 @@ from letterlag.operators import reconcile as RC
 from letterlag.operators import requests as RQ
 from letterlag.operators import stays as ST
 from letterlag.operators.sizing import with_position
-from letterlag.plans import backfill
+from letterlag.plans import backfill, suite
 from letterlag.plans.analysis import DEFAULT_END, DEFAULT_START, period_analysis
 from letterlag.plans.cohort import (all_cohort_rows, cohort_by_stays as _cohort_by_stays,
                                     letters_in_scope, raw_cohort, stays_in_scope)
@@ -47,8 +47,6 @@ FAILED_STATUSES = ("Échec",)
 SECURE_CHANNELS = ("MSSANTE", "APICRYPT")
 LATEST_N = 1000
 CAP_N = 5000
-HISTOGRAM_BINS = {"validation_delay": 20, "nights": 50, "send_delay": 100,
-                  "send_delay_j0": 100, "validation_to_send": 100}
 
 
 def _t(spark: SparkSession, data_dir: str) -> HospitalTables:
@@ -425,18 +423,7 @@ def same_day_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delay_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     pa = period_analysis(_t(spark, data_dir))
-    weekday_vts = I.filter_min_delay(I.exclude_weekend(pa.delays))
-
-    def measure(df: DataFrame, name: str, col) -> DataFrame:
-        return df.select(F.lit(name).alias("measure"), col.cast("int").alias("value"))
-
-    values = (measure(pa.cohort, "validation_delay", F.col("validation_delay"))
-              .unionByName(measure(pa.cohort, "nights", F.col("nights")))
-              .unionByName(measure(pa.delays, "send_delay", F.col("send_delay")))
-              .unionByName(measure(pa.delays.where(F.col("validation_delay") == 0),
-                                   "send_delay_j0", F.col("send_delay")))
-              .unionByName(measure(weekday_vts, "validation_to_send", F.col("validation_to_send"))))
-    return I.histogram(values, HISTOGRAM_BINS)
+    return suite.delay_histogram(pa.cohort, pa.delays)
 
 
 def approx_send_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -583,3 +570,9 @@ def same_day_rate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.select("month", "total", "j0", percent("j0", "total").alias("j0_pct"),
                       F.bround("_mean", 1).alias("mean_send"),
                       F.bround("_median", 1).alias("median_send"))
+
+
+def report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All period indicators in one run from shared tables written once;
+    one row per written table with its row count."""
+    return suite.run_report_suite(spark, data_dir, run_folder(spark, "report_suite"))

@@ -72,3 +72,15 @@ def test_scorecard_views_agree(spark, sf_mid):
     ends = {r.position: r.specialty for r in I.best_worst_service(card).collect()}
     by_rank = {r["rank"]: r.specialty for r in card.collect()}
     assert ends == {"best": by_rank[1], "worst": by_rank[len(by_rank)]}
+
+
+def test_report_suite_matches_the_single_reports(spark, sf_mid, tmp_path):
+    from letterlag.plans.suite import run_report_suite
+    listing = {r.report: r.rows for r in run_report_suite(spark, sf_mid, str(tmp_path / "suite")).collect()}
+    for name in ("delay_indicators", "channel_by_specialty", "delay_histogram", "weekday_profile",
+                 "scorecard_summary", "letters_by_month"):
+        single = getattr(jobs, name)(spark, sf_mid)
+        assert rows_of_spark(spark.read.parquet(str(tmp_path / "suite" / name))) == rows_of_spark(single), name
+    assert listing["cohort"] == jobs.cohort_by_period(spark, sf_mid).count()
+    assert listing["delays"] == jobs.letter_delays(spark, sf_mid).count()
+    assert listing["scorecard"] == jobs.service_scorecard(spark, sf_mid).count()
