@@ -57,9 +57,14 @@ def require_columns(df: DataFrame, columns, what: str) -> DataFrame:
 
 
 def closest_outbox_send(cohort: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """One row per letter: the distinct analysis row whose outbox send is
-    nearest to discharge; a letter never sent keeps one row."""
-    rows = require_columns(cohort, ANALYSIS_COLUMNS, "cohort").distinct().withColumn(
+    """One row per letter: the analysis row whose outbox send is nearest to
+    discharge; a letter never sent keeps one row.
+
+    The order covers every analysis column, so exact duplicates tie only
+    with themselves; deduplicating first would not change the row kept and
+    would cost a shuffle of the cohort.
+    """
+    rows = require_columns(cohort, ANALYSIS_COLUMNS, "cohort").withColumn(
         "_d1", outbox_distance(rules))
     order = ([F.col("_d1").asc_nulls_last(), F.col("ehr_sent_on").asc_nulls_last(),
               F.col("stay_no").asc_nulls_last(), F.col("specialty").asc_nulls_last()]
