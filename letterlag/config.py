@@ -1,8 +1,8 @@
 """Thresholds, site rules and the semantics switch shared by all operators.
 
-Two readings of the source application's rules exist.  ``"reference"`` keeps
-its behaviour exactly, including its quirks, so figures stay comparable with
-reports produced by it.  ``"corrected"`` applies the stated intent:
+Two readings of the reporting rules exist.  ``"legacy"`` reproduces the
+established report exactly, including its quirks, so figures stay comparable
+with earlier reports.  ``"corrected"`` applies the stated intent:
 
 * period ends and the validation window include their whole last day;
 * letters matched to a stay carry that stay's number instead of 0;
@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field, replace
 
-REFERENCE = "reference"
+LEGACY = "legacy"
 CORRECTED = "corrected"
 
 
@@ -71,7 +71,7 @@ class Rules:
     """Everything an operator may need besides its input DataFrames."""
 
     site: SiteRules = field(default_factory=lambda: SAMPLE_SITE)
-    semantics: str = REFERENCE
+    semantics: str = LEGACY
     validated_status: int = 3
     # Stay types eligible for linked letters, and for letters matched by patient.
     stay_types: tuple[int, ...] = (1, 8)
@@ -99,7 +99,7 @@ class Rules:
         return self.semantics == CORRECTED
 
     def with_semantics(self, semantics: str) -> "Rules":
-        if semantics not in (REFERENCE, CORRECTED):
+        if semantics not in (LEGACY, CORRECTED):
             raise ValueError(f"unknown semantics {semantics!r}")
         return replace(self, semantics=semantics)
 

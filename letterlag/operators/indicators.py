@@ -85,8 +85,8 @@ def channel_by_specialty(deliveries: DataFrame, cohort: DataFrame, distinct: boo
     """Deliveries per (specialty, channel), specialty attached from the
     cohort by stay number.
 
-    By default a delivery counts once per matching cohort row, as the source
-    application does; with ``distinct`` once per distinct specialty of its
+    By default a delivery counts once per matching cohort row, as the
+    established report does; with ``distinct`` once per distinct specialty of its
     stay.  Both sides are pre-aggregated per stay before the join, so the
     join moves counts rather than rows and a stay with many rows on both
     sides costs one product, not a fan-out.

@@ -12,9 +12,9 @@ Steps, per letter and then per stay:
 5. ``letter_delays``: every letter of the stay gets that send date, and
    discharge-to-send, discharge-to-validation and validation-to-send delays.
 
-Under reference semantics closeness uses three different distances, exactly
-as the source application computes them; under corrected semantics all three
-are whole calendar days.
+Under legacy semantics closeness uses three different distances, exactly as
+the established report computes them; under corrected semantics all three are
+whole calendar days.
 """
 
 from __future__ import annotations
@@ -41,7 +41,7 @@ def _calendar_distance(sent_on: str, discharged_at: str = "discharged_at") -> Co
 
 
 def outbox_distance(rules: Rules = DEFAULT_RULES) -> Column:
-    """D1: |send day 00:00 - discharge time| in microseconds (reference), or
+    """D1: |send day 00:00 - discharge time| in microseconds (legacy), or
     whole calendar days (corrected)."""
     if rules.corrected:
         return _calendar_distance("ehr_sent_on")
@@ -76,7 +76,7 @@ def closest_outbox_send(cohort: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
 
 def keyed_letters(closest: DataFrame) -> DataFrame:
     """Letters with integer patient number; rows lacking a key go.  Stay
-    number 0 (letters matched by patient under reference semantics) can never
+    number 0 (letters matched by patient under legacy semantics) can never
     meet a delivery and is dropped here, before it becomes a hot join key."""
     return (closest.withColumn("patient_key", numeric_key("patient_no"))
             .where(F.col("patient_key").isNotNull() & F.col("stay_no").isNotNull()
@@ -121,9 +121,9 @@ def _closeness(day: str, rules: Rules) -> Column:
 def pick_send_source(candidates: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Source and chosen send day per candidate.
 
-    Reference semantics: the gateway wins when both days exist and it is at
+    Legacy semantics: the gateway wins when both days exist and it is at
     least as close; the outbox otherwise; ``none`` when either day is
-    missing (the source application's one-source fallback never fires).
+    missing (the one-source fallback of the established report never fires).
     Corrected semantics: a lone day is used.
     """
     gw, ehr = _closeness("gateway_sent_on", rules), _closeness("ehr_sent_on", rules)

@@ -1,6 +1,6 @@
 """The letter cohort: eligible (stay, letter) pairs with their 25-field record.
 
-Two modes, as in the source application: by discharge period (linked letters
+Two modes: by discharge period (linked letters
 and letters matched by patient), or by a list of requested stay numbers
 (linked letters only, dates ignored).  Period and stay-list filters are
 applied to the stays before any pairing, so both the scans and the joins see
@@ -69,5 +69,5 @@ def cohort_by_stays(t: HospitalTables, stay_numbers: DataFrame,
 
 def cohort_stay_numbers(cohort: DataFrame) -> DataFrame:
     """Distinct positive stay numbers of a cohort (letters matched by patient
-    carry 0 under reference semantics and add nothing)."""
+    carry 0 under legacy semantics and add nothing)."""
     return cohort.where(F.col("stay_no") > 0).select("stay_no").distinct()

@@ -142,7 +142,7 @@ valid_cohort_rows AS (
     AND validated_at IS NOT NULL
 )"""
 
-REFERENCE_COHORT_CTE = COHORT_ROWS_CTE.format(
+LEGACY_COHORT_CTE = COHORT_ROWS_CTE.format(
     window_after=5, window_upper_exclusive="", matched_stay_no="0")
 CORRECTED_COHORT_CTE = COHORT_ROWS_CTE.format(
     window_after=6, matched_stay_no="k.stay_no",
@@ -154,7 +154,7 @@ COHORT_COLUMNS_SQL = """year, month, validation_delay, nights, patient_no, died_
   specialty, created_at, modified_at, validated_at, ehr_sent_on, send_status"""
 
 # Cohort of stays discharged from 2023-01-01 00:00 to 2025-01-01 00:00.
-PERIOD_COHORT_CTE = REFERENCE_COHORT_CTE + """,
+PERIOD_COHORT_CTE = LEGACY_COHORT_CTE + """,
 period_cohort AS (
   SELECT * FROM valid_cohort_rows
   WHERE discharged_at BETWEEN TIMESTAMP '2023-01-01 00:00:00' AND TIMESTAMP '2025-01-01 00:00:00'
@@ -163,7 +163,7 @@ period_cohort AS (
 COHORT_BY_PERIOD_SQL = "WITH " + PERIOD_COHORT_CTE + f"""
 SELECT {COHORT_COLUMNS_SQL} FROM period_cohort"""
 
-CONFORM_LETTERS_SQL = "WITH " + REFERENCE_COHORT_CTE + f"""
+CONFORM_LETTERS_SQL = "WITH " + LEGACY_COHORT_CTE + f"""
 SELECT {COHORT_COLUMNS_SQL},
   (year IS NOT NULL AND coalesce(month, '') <> '' AND validation_delay IS NOT NULL
    AND nights IS NOT NULL AND coalesce(patient_no, '') <> '' AND stay_id IS NOT NULL
@@ -192,27 +192,27 @@ SELECT {COHORT_COLUMNS_SQL},
     CASE WHEN year IS NULL THEN 'year' END], lambda x: x IS NOT NULL)) AS reasons
 FROM cohort_rows"""
 
-ELIGIBLE_STAYS_SQL = "WITH " + REFERENCE_COHORT_CTE + """
+ELIGIBLE_STAYS_SQL = "WITH " + LEGACY_COHORT_CTE + """
 SELECT * FROM eligible_stays"""
 
-ELIGIBLE_LETTERS_SQL = "WITH " + REFERENCE_COHORT_CTE + """
+ELIGIBLE_LETTERS_SQL = "WITH " + LEGACY_COHORT_CTE + """
 SELECT letter_id, stay_id, patient_id, patient_no, died_at, author_centre, form_label,
        type_code, is_mail, folder_label, folder_centre, document_id, created_at,
        modified_at, validated_at
 FROM eligible_letters"""
 
-LINK_LETTERS_SQL = "WITH " + REFERENCE_COHORT_CTE + f"""
+LINK_LETTERS_SQL = "WITH " + LEGACY_COHORT_CTE + f"""
 SELECT DISTINCT {COHORT_COLUMNS_SQL} FROM cohort_rows WHERE stay_no <> 0"""
 
-MATCH_ORPHAN_LETTERS_SQL = "WITH " + REFERENCE_COHORT_CTE + f"""
+MATCH_ORPHAN_LETTERS_SQL = "WITH " + LEGACY_COHORT_CTE + f"""
 SELECT DISTINCT {COHORT_COLUMNS_SQL} FROM cohort_rows WHERE stay_no = 0"""
 
 FIRST_VALIDATION_SQL = """
 SELECT letter_id, MIN(changed_at) AS validated_at FROM letter_history
 WHERE status_id = 3 AND changed_at IS NOT NULL GROUP BY letter_id"""
 
-LAST_UNIT_ENTRY_SQL = "WITH " + REFERENCE_COHORT_CTE + """
+LAST_UNIT_ENTRY_SQL = "WITH " + LEGACY_COHORT_CTE + """
 SELECT stay_id, last_unit, last_unit_entered_at FROM last_unit_entries"""
 
-STAY_BOUNDS_SQL = "WITH " + REFERENCE_COHORT_CTE + """
+STAY_BOUNDS_SQL = "WITH " + LEGACY_COHORT_CTE + """
 SELECT stay_id, stay_no, entered_at, first_unit, discharged_at, last_unit FROM stay_bounds"""

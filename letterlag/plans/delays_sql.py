@@ -6,7 +6,7 @@ operators: windows with explicit orderings instead of grouped minima,
 set membership with ``IN`` instead of semi-joins.
 """
 
-from letterlag.plans.cohort_sql import CORRECTED_COHORT_CTE, REFERENCE_COHORT_CTE
+from letterlag.plans.cohort_sql import CORRECTED_COHORT_CTE, LEGACY_COHORT_CTE
 
 DAY_US = "86400000000"
 
@@ -100,7 +100,7 @@ def _us(day_col: str) -> str:
     return f"epoch_us(CAST({day_col} AS TIMESTAMP))"
 
 
-REFERENCE_PARTS = dict(
+LEGACY_PARTS = dict(
     period="discharged_at BETWEEN TIMESTAMP '2023-01-01 00:00:00' AND TIMESTAMP '2025-01-01 00:00:00'",
     d1=f"abs({_us('ehr_sent_on')} - epoch_us(discharged_at))",
     patient_key=_key("patient_no"),
@@ -127,7 +127,7 @@ CORRECTED_PARTS = dict(
     d3="abs(chosen_on - CAST(discharged_at AS DATE))",
 )
 
-DELAYS_CTE = REFERENCE_COHORT_CTE + _DELAYS_TEMPLATE.format(**REFERENCE_PARTS)
+DELAYS_CTE = LEGACY_COHORT_CTE + _DELAYS_TEMPLATE.format(**LEGACY_PARTS)
 CORRECTED_DELAYS_CTE = CORRECTED_COHORT_CTE + _DELAYS_TEMPLATE.format(**CORRECTED_PARTS)
 
 DELAY_COLUMNS_SQL = """letter_id, patient_no, stay_no, source, discharged_on, gateway_sent_on,

@@ -3,7 +3,7 @@ deliveries, stay lists, scorecard views), for DuckDB over the source tables
 registered as views under their own names."""
 
 from letterlag.plans.cohort_sql import (COHORT_COLUMNS_SQL, PERIOD_COHORT_CTE,
-                                        REFERENCE_COHORT_CTE)
+                                        LEGACY_COHORT_CTE)
 from letterlag.plans.delays_sql import DELAYS_CTE, DELIVERY_COLUMNS_SQL
 
 # Space, tab, CR and LF.
@@ -115,7 +115,7 @@ DELIVERIES_FOR_STAYS_SQL = f"""WITH {LISTED_CTE}
 SELECT {DELIVERY_COLUMNS_SQL} FROM deliveries
 WHERE document_type = 'Lettre de liaison' AND stay_no IN (SELECT stay_no FROM listed)"""
 
-PRESENCE_CTE = REFERENCE_COHORT_CTE + f""",
+PRESENCE_CTE = LEGACY_COHORT_CTE + f""",
 {REQUESTED_CTE},
 stays_cohort AS (
   SELECT DISTINCT {COHORT_COLUMNS_SQL} FROM valid_cohort_rows
@@ -168,7 +168,7 @@ READ_STAY_IDS_XLSX_SQL = _file_lists("xlsx")
 
 # --- stays and letters ---------------------------------------------------------
 
-STAY_NIGHTS_SQL = "WITH " + REFERENCE_COHORT_CTE + """
+STAY_NIGHTS_SQL = "WITH " + LEGACY_COHORT_CTE + """
 SELECT b.stay_id, b.entered_at, b.discharged_at,
        CAST(CASE WHEN b.entered_at >= b.admitted_at
                  THEN CAST(b.discharged_at AS DATE) - CAST(b.entered_at AS DATE)
@@ -180,11 +180,11 @@ SELECT b.stay_id, b.entered_at, b.discharged_at,
                      THEN CAST(b.discharged_at AS DATE) - CAST(b.admitted_at AS DATE) END >= 1, FALSE) AS overnight
 FROM stay_bounds b"""
 
-STAY_DISCHARGE_CENTRE_SQL = "WITH " + REFERENCE_COHORT_CTE + """
+STAY_DISCHARGE_CENTRE_SQL = "WITH " + LEGACY_COHORT_CTE + """
 SELECT b.stay_id, b.last_unit, c.centre_id, c.centre_code, c.long_label, c.short_label
 FROM stay_bounds b JOIN units u ON u.unit_code = b.last_unit JOIN centres c ON c.centre_id = u.centre_id"""
 
-LINKED_PAIRS_CTE = REFERENCE_COHORT_CTE + """,
+LINKED_PAIRS_CTE = LEGACY_COHORT_CTE + """,
 linked_pairs AS (
   SELECT e.*, s.stay_no, s.entered_at, s.discharged_at, s.last_unit, s.last_unit_entered_at,
          s.centre_long, s.centre_short
@@ -218,7 +218,7 @@ SELECT selection_id, form_id, form_label, type_code, is_mail FROM forms
 WHERE form_label IS NOT NULL AND NOT contains(lower(form_label), 'hdj')
   AND NOT contains(lower(form_label), 'extraction')"""
 
-CLASSIFY_SPECIALTY_SQL = "WITH " + REFERENCE_COHORT_CTE + """
+CLASSIFY_SPECIALTY_SQL = "WITH " + LEGACY_COHORT_CTE + """
 SELECT DISTINCT letter_id, form_label, folder_label, folder_centre,
   CASE
     WHEN lower(rtrim(form_label)) = 'discharge letter - intensive care unit' THEN 'INTENSIVE CARE'
@@ -245,11 +245,11 @@ LEFT JOIN centres c ON c.centre_code = f.centre_code"""
 
 # --- periods -------------------------------------------------------------------
 
-FILTER_PERIOD_SQL = "WITH " + REFERENCE_COHORT_CTE + """
+FILTER_PERIOD_SQL = "WITH " + LEGACY_COHORT_CTE + """
 SELECT stay_id, stay_no, discharged_at FROM eligible_stays
 WHERE discharged_at BETWEEN TIMESTAMP '2024-03-01 00:00:00' AND TIMESTAMP '2024-03-31 00:00:00'"""
 
-FILTER_PERIOD_PRESET_SQL = "WITH " + REFERENCE_COHORT_CTE + """
+FILTER_PERIOD_PRESET_SQL = "WITH " + LEGACY_COHORT_CTE + """
 SELECT p.preset, s.stay_id, s.discharged_at
 FROM eligible_stays s,
      (VALUES ('last_7_days', DATE '2024-06-23'), ('last_30_days', DATE '2024-05-31'),
@@ -257,12 +257,12 @@ FROM eligible_stays s,
 WHERE s.discharged_at >= CAST(p.start_day AS TIMESTAMP)
   AND s.discharged_at <= TIMESTAMP '2024-06-30 00:00:00'"""
 
-FILTER_CURRENT_YEAR_SQL = "WITH " + REFERENCE_COHORT_CTE + """
+FILTER_CURRENT_YEAR_SQL = "WITH " + LEGACY_COHORT_CTE + """
 SELECT stay_id, stay_no, discharged_at FROM eligible_stays
 WHERE discharged_at >= TIMESTAMP '2024-01-01 00:00:00' AND discharged_at < TIMESTAMP '2025-01-01 00:00:00'"""
 
 # Period 2023-01-01..2024-12-31 spans 730 days: windows of 7 days, 8 days apart.
-TAG_PERIOD_WINDOWS_SQL = "WITH " + REFERENCE_COHORT_CTE + """
+TAG_PERIOD_WINDOWS_SQL = "WITH " + LEGACY_COHORT_CTE + """
 SELECT stay_id, discharged_on, window_no,
        CAST(DATE '2023-01-01' + 8 * window_no AS DATE) AS window_start,
        least(CAST(DATE '2023-01-01' + 8 * window_no + 7 AS DATE), DATE '2024-12-31') AS window_end

@@ -14,18 +14,18 @@ from letterlag.sources.tables import HospitalTables
 # (case, validated day, EHR send days, gateway send days to the patient,
 #  expected reference rows, expected corrected rows); rows are (source, send delay).
 CASES = [
-    ("G1", "03-04", ["03-04"], ["03-04"], [("gateway", 0)], [("gateway", 0)]),
-    ("G2", "03-04", ["03-04", "03-05"], ["03-10"], [("ehr", 1)], [("ehr", 0)]),
-    ("G3", "03-04", ["03-10"], ["03-04", "03-05"], [("gateway", 1)], [("gateway", 0)]),
-    ("G4", "03-04", ["03-04"], ["03-05"], [("gateway", 1)], [("ehr", 0)]),
-    ("G5", "03-04", [None], ["03-04"], [], [("gateway", 0)]),
-    ("G6", "03-04", ["03-05"], [None], [], [("ehr", 1)]),
-    ("G7", "03-04", ["03-04"], [], [], []),
-    ("G8", "02-29", ["03-04"], ["03-04"], [], []),
-    ("G9", "03-01", ["03-01"], ["03-01"], [("gateway", -3)], [("gateway", -3)]),
-    ("G10", "03-04", ["02-29"], ["02-29"], [], []),
-    ("G11", "03-02", ["03-04"], ["03-04"], [("gateway", 0)], [("gateway", 0)]),
-    ("G12", "03-04", ["04-04"], ["04-04"], [("gateway", 31)], [("gateway", 31)]),
+    ("gateway wins ties", "03-04", ["03-04"], ["03-04"], [("gateway", 0)], [("gateway", 0)]),
+    ("next outbox day beats same day", "03-04", ["03-04", "03-05"], ["03-10"], [("ehr", 1)], [("ehr", 0)]),
+    ("next gateway day beats same day", "03-04", ["03-10"], ["03-04", "03-05"], [("gateway", 1)], [("gateway", 0)]),
+    ("gateway within the same day count", "03-04", ["03-04"], ["03-05"], [("gateway", 1)], [("ehr", 0)]),
+    ("outbox recipient never sent", "03-04", [None], ["03-04"], [], [("gateway", 0)]),
+    ("gateway row without a date", "03-04", ["03-05"], [None], [], [("ehr", 1)]),
+    ("no gateway row for the patient", "03-04", ["03-04"], [], [], []),
+    ("validated four days early", "02-29", ["03-04"], ["03-04"], [], []),
+    ("three days early is kept", "03-01", ["03-01"], ["03-01"], [("gateway", -3)], [("gateway", -3)]),
+    ("sent four days early", "03-04", ["02-29"], ["02-29"], [], []),
+    ("validated on a Saturday", "03-02", ["03-04"], ["03-04"], [("gateway", 0)], [("gateway", 0)]),
+    ("sent a month late", "03-04", ["04-04"], ["04-04"], [("gateway", 31)], [("gateway", 31)]),
 ]
 
 
@@ -61,7 +61,8 @@ def test_hand_worked_cases(case_tables, rules, column):
 
 
 def test_two_letters_of_one_stay_share_its_best_send(spark, tmp_path):
-    """G13: letters sent by the outbox on 03-06 and 03-09, gateway on 03-08."""
+    """Letters sent by the outbox on 03-06 and 03-09, gateway on 03-08: both
+    get the stay's best send, the outbox's 03-06."""
     b = CaseBuilder()
     b.stay(1)
     b.letter(1, dt.datetime(2024, 3, 4, 10), [day("03-06")])
