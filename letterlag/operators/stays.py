@@ -5,8 +5,8 @@ window over (stay, unit), which that partitioning already satisfies, and the
 last-segment rows come out of the same window, so the join of last segments
 with the stay needs no further shuffle.  The optimizer pushes the
 first-segment filter below the repartitioning, so first segments take a
-second, smaller shuffle of their own.  Tables bucketed by ``stay_id`` would
-remove both.
+second, smaller shuffle of their own.  Tables bucketed by ``stay_id``
+(``sources.ingest``) remove both: pass ``pre_partitioned=True``.
 """
 
 from __future__ import annotations
@@ -28,11 +28,16 @@ def live_stays(stays: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return stays.where((F.col("deleted") != 1) & F.col("stay_type").isin(*rules.stay_types))
 
 
-def segments_by_stay(segments: DataFrame) -> DataFrame:
-    """Segments hash-partitioned by stay, with the earliest entry into each
-    of the stay's units attached."""
+def by_stay(segments: DataFrame, pre_partitioned: bool = False) -> DataFrame:
+    """Segments hash-partitioned by stay; tables bucketed by stay already are."""
+    return segments if pre_partitioned else segments.repartition("stay_id")
+
+
+def segments_by_stay(segments: DataFrame, pre_partitioned: bool = False) -> DataFrame:
+    """Segments partitioned by stay, with the earliest entry into each of the
+    stay's units attached."""
     first_entry = F.min("entered_at").over(Window.partitionBy("stay_id", "unit_code"))
-    return (segments.repartition("stay_id")
+    return (by_stay(segments, pre_partitioned)
             .withColumn("_unit_first_entry", F.when(F.col("unit_code").isNotNull(), first_entry)))
 
 
@@ -48,10 +53,11 @@ def last_unit_entry(segments: DataFrame) -> DataFrame:
 
 
 def stay_bounds(stays: DataFrame, segments: DataFrame, rules: Rules = DEFAULT_RULES,
-                with_last_entry: bool = False) -> DataFrame:
+                with_last_entry: bool = False, pre_partitioned: bool = False) -> DataFrame:
     """Each live stay with every first segment (number ``'1'``) and every last
     segment (flag 1), chosen by flags and not by time."""
-    seg = segments_by_stay(segments) if with_last_entry else segments.repartition("stay_id")
+    seg = (segments_by_stay(segments, pre_partitioned) if with_last_entry
+           else by_stay(segments, pre_partitioned))
     first = seg.where(F.col("segment_no") == "1").select(
         "stay_id", "entered_at", F.col("unit_code").alias("first_unit"))
     last_cols = ["stay_id", F.col("left_at").alias("discharged_at"),
@@ -89,9 +95,12 @@ ELIGIBLE_STAY_COLUMNS = ("stay_id", "stay_no", "patient_id", "stay_type", "admit
 
 
 def eligible_stays(stays: DataFrame, segments: DataFrame, units: DataFrame,
-                   centres: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+                   centres: DataFrame, rules: Rules = DEFAULT_RULES,
+                   pre_partitioned: bool = False) -> DataFrame:
     """Live stays of at least ``min_nights`` with first and last segments,
-    last-unit entry, nights and discharging centre."""
-    bounds = with_nights(stay_bounds(stays, segments, rules, with_last_entry=True))
+    last-unit entry, nights and discharging centre.  ``pre_partitioned``
+    says stays and segments come bucketed by stay (no shuffle needed)."""
+    bounds = with_nights(stay_bounds(stays, segments, rules, with_last_entry=True,
+                                     pre_partitioned=pre_partitioned))
     bounds = bounds.where(F.col("nights") >= rules.min_nights)
     return attach_discharge_centre(bounds, units, centres).select(*ELIGIBLE_STAY_COLUMNS)

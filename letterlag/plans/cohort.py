@@ -24,7 +24,8 @@ from letterlag.sources.tables import HospitalTables
 
 
 def stays_in_scope(t: HospitalTables, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    return eligible_stays(t.stays, t.segments, t.units, t.centres, rules)
+    return eligible_stays(t.stays, t.segments, t.units, t.centres, rules,
+                          pre_partitioned=t.pre_partitioned)
 
 
 def letters_in_scope(t: HospitalTables, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -148,6 +148,9 @@ class HospitalTables:
 
     spark: SparkSession
     data_dir: str
+    # Plain files carry no partitioning; see ``sources.ingest`` for tables
+    # bucketed by stay.
+    pre_partitioned: bool = False
     _cache: dict[str, DataFrame] = field(default_factory=dict)
 
     def __getattr__(self, name: str) -> DataFrame:

@@ -15,7 +15,9 @@ os.environ["PYTHONPATH"] = os.pathsep.join(p for p in (REPO, os.environ.get("PYT
 def spark(tmp_path_factory):
     from letterlag.session import build_session, ensure_checkpoint_dir
 
-    session = build_session("local[4]", "letterlag-tests", shuffle_partitions=8)
+    warehouse = str(tmp_path_factory.mktemp("warehouse"))
+    session = build_session("local[4]", "letterlag-tests", shuffle_partitions=8,
+                            extra={"spark.sql.warehouse.dir": warehouse})
     session.sparkContext.setLogLevel("ERROR")
     ensure_checkpoint_dir(session, str(tmp_path_factory.mktemp("checkpoints")))
     yield session
