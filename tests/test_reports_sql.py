@@ -10,10 +10,10 @@ from oracle import assert_same, duck
 SQL_MODULES = (cohort_sql, delays_sql, reports_sql)
 # Reports whose statement is shared with another report.
 SAME_AS = {"stream_dedupe_deliveries": "DEDUPE_DELIVERIES_SQL"}
-# Reports with no exact statement: approximate results and text exports,
-# checked in their own tests.
+# Reports with no exact statement: approximate results, text exports and the
+# report suite's listing, checked in their own tests.
 NO_SQL = {"approx_stays_per_channel", "approx_send_delay_quantiles", "write_clean_csv",
-          "write_analysis_csv"}
+          "write_analysis_csv", "report_suite"}
 
 
 def _statement(name):
