@@ -12,9 +12,11 @@ Two incremental jobs, both restartable from their checkpoint:
 * ``daily status``: running counts of letter deliveries per (send day,
   status).  No watermark: a row arriving months after its send day still
   counts.  The state holds one counter per (day, status) pair, which grows
-  with the calendar, not with the rows.
+  with the calendar, not with the rows; each batch writes the complete
+  counts under its batch id and readers take the latest.
 
-For large state, configure the RocksDB state store provider on the cluster.
+The session builder selects the RocksDB state store, so large state lives on
+local disk rather than in executor memory.
 """
 
 from __future__ import annotations
@@ -93,14 +95,16 @@ def start_daily_status(spark: SparkSession, source_folder: str, sink_folder: str
                        checkpoint: str, file_glob: str = "*.parquet",
                        max_files_per_trigger: int | None = None,
                        rules: Rules = DEFAULT_RULES, available_now: bool = True):
-    """Start the running (send day, status) counts; the sink always holds the
-    complete, current counts (one row per day and status)."""
+    """Start the running (send day, status) counts.  Each micro-batch writes
+    the complete current counts (one row per day and status) under its own
+    batch id, so a batch that fails half-way leaves earlier results intact
+    and its replay replaces only itself."""
     stream = filter_letter_deliveries(
         stream_deliveries(spark, source_folder, file_glob, max_files_per_trigger), rules)
     counts = stream.groupBy("sent_on", "status").agg(F.count(F.lit(1)).alias("n"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(sink_folder)
+        batch.write.mode("overwrite").parquet(f"{sink_folder}/batch_id={batch_id}")
 
     writer = (counts.writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint).foreachBatch(write_batch))
@@ -117,8 +121,15 @@ def run_dedupe_stream(spark: SparkSession, data_dir: str, folder: str) -> DataFr
     return read_deduped(spark, f"{folder}/sink")
 
 
+def read_daily_status(spark: SparkSession, sink_folder: str) -> DataFrame:
+    """The counts of the latest committed micro-batch."""
+    batches = spark.read.parquet(sink_folder)
+    latest = batches.agg(F.max("batch_id").alias("batch_id"))
+    return batches.join(F.broadcast(latest), "batch_id").select("sent_on", "status", "n")
+
+
 def run_daily_status_stream(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     q = start_daily_status(spark, data_dir, f"{folder}/sink", f"{folder}/checkpoint",
                            file_glob="deliveries.parquet")
     q.awaitTermination()
-    return spark.read.parquet(f"{folder}/sink")
+    return read_daily_status(spark, f"{folder}/sink")

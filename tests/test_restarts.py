@@ -9,7 +9,8 @@ from letterlag.operators.deliveries import dedupe_deliveries, filter_letter_deli
 from letterlag.plans.analysis import period_analysis
 from letterlag.plans.backfill import completed_windows, run_backfill
 from letterlag.sources.tables import DELIVERY_COLUMNS, HospitalTables, SCHEMAS
-from letterlag.streaming.deliveries import read_deduped, start_daily_status, start_dedupe
+from letterlag.streaming.deliveries import (read_daily_status, read_deduped, start_daily_status,
+                                            start_dedupe)
 from oracle import rows_of_spark
 
 START, END = dt.date(2023, 1, 1), dt.date(2024, 12, 31)
@@ -75,4 +76,4 @@ def test_daily_counts_accept_late_rows(spark, sf_small, tmp_path):
         _move_in([p], inbox, names)
         start_daily_status(spark, inbox, sink, ckpt).awaitTermination()
     expected = filter_letter_deliveries(rows).groupBy("sent_on", "status").agg(F.count(F.lit(1)).alias("n"))
-    assert rows_of_spark(spark.read.parquet(sink)) == rows_of_spark(expected)
+    assert rows_of_spark(read_daily_status(spark, sink)) == rows_of_spark(expected)
