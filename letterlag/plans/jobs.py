@@ -648,3 +648,22 @@ def report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """All period indicators in one run from shared tables written once;
     one row per written table with its row count."""
     return suite.run_report_suite(spark, data_dir, run_folder(spark, "report_suite"))
+
+
+def unit_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per discharging unit and its service: letters, same-day validations
+    and their share, mean and exact median send delay; places delays below
+    the service level.  A letter whose stay has two flagged last units counts
+    in both."""
+    pa = period_analysis(_t(spark, data_dir))
+    units = pa.cohort.select("letter_id", "stay_no", "last_unit",
+                             F.col("discharge_centre").alias("service")).distinct()
+    rows = pa.delays.join(units, ["letter_id", "stay_no"])
+    j0 = F.col("validation_delay") == 0
+    agg = rows.groupBy("last_unit", "service").agg(
+        F.count(F.lit(1)).alias("total"), F.count_if(j0).alias("j0"),
+        F.avg("send_delay").alias("_mean"), F.median("send_delay").alias("_median"))
+    return agg.select("last_unit", "service", "total", "j0",
+                      percent("j0", "total").alias("j0_pct"),
+                      F.bround("_mean", 1).alias("mean_send"),
+                      F.bround("_median", 1).alias("median_send"))

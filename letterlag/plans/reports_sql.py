@@ -394,3 +394,15 @@ FROM (SELECT CAST(date_trunc('month', discharged_on) AS DATE) AS month, count(*)
              count(*) FILTER (WHERE validation_delay = 0) AS j0,
              avg(send_delay) AS mean_send, median(send_delay) AS median_send
       FROM letter_delays GROUP BY 1)"""
+
+UNIT_SCORECARD_SQL = f"""WITH {DELAYS_CTE},
+letter_units AS (
+  SELECT DISTINCT letter_id, stay_no, last_unit, discharge_centre AS service FROM period_cohort
+)
+SELECT last_unit, service, total, j0, round_even(100.0 * j0 / total, 1) AS j0_pct,
+       round_even(mean_send, 1) AS mean_send, round_even(median_send, 1) AS median_send
+FROM (SELECT u.last_unit, u.service, count(*) AS total,
+             count(*) FILTER (WHERE d.validation_delay = 0) AS j0,
+             avg(d.send_delay) AS mean_send, median(d.send_delay) AS median_send
+      FROM letter_delays d JOIN letter_units u ON u.letter_id = d.letter_id AND u.stay_no = d.stay_no
+      GROUP BY 1, 2)"""
