@@ -8,7 +8,9 @@ Two incremental jobs, both restartable from their checkpoint:
   order (a ``min`` over a struct of sort keys and the row), so arrival order
   and batch boundaries do not matter.  Each micro-batch appends the keys it
   changed to a sink folder (written per batch id, so a replayed batch
-  replaces itself); readers take the smallest row per key again.
+  replaces itself); readers take the smallest row per key again.  A
+  compaction folds the committed batches into one row per key, and readers
+  then combine it with the batches committed since.
 * ``daily status``: running counts of letter deliveries per (send day,
   status).  No watermark: a row arriving months after its send day still
   counts.  The state holds one counter per (day, status) pair, which grows
@@ -23,6 +25,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from letterlag.config import DEFAULT_RULES, Rules
 from letterlag.operators.deliveries import DEDUPE_TIE_COLUMNS, dedupe_key, filter_letter_deliveries
@@ -85,10 +88,43 @@ def start_dedupe(spark: SparkSession, source_folder: str, sink_folder: str, chec
     return writer.start()
 
 
-def read_deduped(spark: SparkSession, sink_folder: str) -> DataFrame:
-    """The current deduplicated table from the sink's batches."""
-    updates = spark.read.parquet(sink_folder)
-    return unpack(keep_smallest(updates))
+def _latest_compaction(spark: SparkSession, compacted_folder: str | None):
+    """(rows, last batch folded in) of the newest compaction, or (None, -1)."""
+    if not compacted_folder:
+        return None, -1
+    try:
+        folded = spark.read.parquet(compacted_folder)
+    except AnalysisException:
+        return None, -1
+    # One scalar per compaction run: which batches it has folded in.
+    upto = folded.agg(F.max("upto_batch")).first()[0]
+    return folded.where(F.col("upto_batch") == upto).drop("upto_batch"), upto
+
+
+def _current_ranked(spark: SparkSession, sink_folder: str, compacted_folder: str | None):
+    compacted, upto = _latest_compaction(spark, compacted_folder)
+    # Partition pruning on batch_id skips the batches already folded in.
+    newer = spark.read.parquet(sink_folder).where(F.col("batch_id") > upto).drop("batch_id")
+    ranked = newer if compacted is None else compacted.unionByName(newer)
+    return keep_smallest(ranked), spark.read.parquet(sink_folder).agg(F.max("batch_id")).first()[0]
+
+
+def read_deduped(spark: SparkSession, sink_folder: str,
+                 compacted_folder: str | None = None) -> DataFrame:
+    """The current deduplicated table: the newest compaction (if any) with
+    the batches committed after it."""
+    ranked, _ = _current_ranked(spark, sink_folder, compacted_folder)
+    return unpack(ranked)
+
+
+def compact_deduped(spark: SparkSession, sink_folder: str, compacted_folder: str) -> int:
+    """Fold the committed batches into a new compaction under
+    ``compacted_folder`` (one partition per compaction, never rewritten), so
+    readers scan one row per key plus the batches committed since.  Returns
+    the last batch folded in."""
+    ranked, upto = _current_ranked(spark, sink_folder, compacted_folder)
+    ranked.write.mode("overwrite").parquet(f"{compacted_folder}/upto_batch={upto}")
+    return upto
 
 
 def start_daily_status(spark: SparkSession, source_folder: str, sink_folder: str,

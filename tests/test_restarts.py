@@ -9,8 +9,8 @@ from letterlag.operators.deliveries import dedupe_deliveries, filter_letter_deli
 from letterlag.plans.analysis import period_analysis
 from letterlag.plans.backfill import completed_windows, run_backfill
 from letterlag.sources.tables import DELIVERY_COLUMNS, HospitalTables, SCHEMAS
-from letterlag.streaming.deliveries import (read_daily_status, read_deduped, start_daily_status,
-                                            start_dedupe)
+from letterlag.streaming.deliveries import (compact_deduped, read_daily_status, read_deduped,
+                                            start_daily_status, start_dedupe)
 from oracle import rows_of_spark
 
 START, END = dt.date(2023, 1, 1), dt.date(2024, 12, 31)
@@ -60,12 +60,17 @@ def test_stream_dedupe_survives_a_restart(spark, sf_small, tmp_path):
     rows, paths = _split_log(spark, sf_small, str(tmp_path / "parts"), 4)
     inbox, sink, ckpt = str(tmp_path / "inbox"), str(tmp_path / "sink"), str(tmp_path / "ckpt")
     names = []
+    compacted = str(tmp_path / "compacted")
     _move_in(paths[:2], inbox, names)
     start_dedupe(spark, inbox, sink, ckpt, max_files_per_trigger=1).awaitTermination()
+    assert compact_deduped(spark, sink, compacted) == 1
     _move_in(paths[2:], inbox, names)
     start_dedupe(spark, inbox, sink, ckpt, max_files_per_trigger=1).awaitTermination()
     expected = dedupe_deliveries(filter_letter_deliveries(rows))
     assert rows_of_spark(read_deduped(spark, sink)) == rows_of_spark(expected)
+    assert rows_of_spark(read_deduped(spark, sink, compacted)) == rows_of_spark(expected)
+    compact_deduped(spark, sink, compacted)
+    assert rows_of_spark(read_deduped(spark, sink, compacted)) == rows_of_spark(expected)
 
 
 def test_daily_counts_accept_late_rows(spark, sf_small, tmp_path):
