@@ -667,3 +667,23 @@ def unit_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
                       percent("j0", "total").alias("j0_pct"),
                       F.bround("_mean", 1).alias("mean_send"),
                       F.bround("_median", 1).alias("median_send"))
+
+
+def author_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per authoring centre: letters, same-day validations and their share,
+    mean and exact median send delay and mean validation-to-send delay, to
+    tell writing delays from sending delays.  Letters without a known
+    authoring centre are left out."""
+    pa = period_analysis(_t(spark, data_dir))
+    authors = pa.cohort.select("letter_id", "author_centre").where(
+        F.col("author_centre").isNotNull()).distinct()
+    rows = pa.delays.join(authors, "letter_id")
+    j0 = F.col("validation_delay") == 0
+    agg = rows.groupBy("author_centre").agg(
+        F.count(F.lit(1)).alias("total"), F.count_if(j0).alias("j0"),
+        F.avg("send_delay").alias("_mean"), F.median("send_delay").alias("_median"),
+        F.avg("validation_to_send").alias("_vts"))
+    return agg.select("author_centre", "total", "j0", percent("j0", "total").alias("j0_pct"),
+                      F.bround("_mean", 1).alias("mean_send"),
+                      F.bround("_median", 1).alias("median_send"),
+                      F.bround("_vts", 1).alias("mean_validation_to_send"))

@@ -406,3 +406,17 @@ FROM (SELECT u.last_unit, u.service, count(*) AS total,
              avg(d.send_delay) AS mean_send, median(d.send_delay) AS median_send
       FROM letter_delays d JOIN letter_units u ON u.letter_id = d.letter_id AND u.stay_no = d.stay_no
       GROUP BY 1, 2)"""
+
+AUTHOR_SCORECARD_SQL = f"""WITH {DELAYS_CTE},
+letter_authors AS (
+  SELECT DISTINCT letter_id, author_centre FROM period_cohort WHERE author_centre IS NOT NULL
+)
+SELECT author_centre, total, j0, round_even(100.0 * j0 / total, 1) AS j0_pct,
+       round_even(mean_send, 1) AS mean_send, round_even(median_send, 1) AS median_send,
+       round_even(mean_vts, 1) AS mean_validation_to_send
+FROM (SELECT a.author_centre, count(*) AS total,
+             count(*) FILTER (WHERE d.validation_delay = 0) AS j0,
+             avg(d.send_delay) AS mean_send, median(d.send_delay) AS median_send,
+             avg(d.validation_to_send) AS mean_vts
+      FROM letter_delays d JOIN letter_authors a ON a.letter_id = d.letter_id
+      GROUP BY 1)"""
