@@ -121,3 +121,37 @@ def test_csv_quoted_value_with_carriage_return(spark, tmp_path):
     (folder / "list_3.csv").write_bytes(b'"commentaire","sejour"\n"","123\r"\n"","4"\n')
     rows = read_stay_ids_csv(spark, str(folder)).collect()
     assert sorted((r.line_no, r.stay_no) for r in rows) == [(1, 123), (2, 4)]
+
+
+def test_analysis_export_matches_the_delay_table(spark, sf_small):
+    from letterlag.plans import jobs
+    from letterlag.plans.analysis import period_analysis
+    from letterlag.sources.tables import HospitalTables
+    exported = jobs.write_analysis_csv(spark, sf_small)
+    delays = period_analysis(HospitalTables(spark, sf_small)).delays
+    names = ["Lundi", "Mardi", "Mercredi", "Jeudi", "Vendredi", "Samedi", "Dimanche"]
+    expected = {
+        (str(r.letter_id), r.validated_on.strftime("%d/%m/%Y"), r.discharged_on.strftime("%d/%m/%Y"),
+         str(r.send_delay), str(r.validated_on.weekday()), names[r.validated_on.weekday()])
+        for r in delays.collect()}
+    got = {(r.letter_id, r.validation_date, r.discharged_on, r.send_delay, r.weekday_no, r.weekday_name)
+           for r in exported.collect()}
+    assert got == expected and len(expected) > 0
+    assert exported.columns[:12] == ["letter_id", "patient_no", "stay_no", "source", "discharged_on",
+                                     "gateway_sent_on", "ehr_sent_on", "validated_on", "specialty",
+                                     "send_delay", "validation_delay", "validation_to_send"]
+
+
+def test_clean_export_of_period_deliveries(spark, odd_dir):
+    from letterlag.plans import jobs
+    from letterlag.plans.analysis import period_analysis
+    from letterlag.sources.tables import HospitalTables
+    exported = jobs.write_clean_csv(spark, odd_dir)
+    source = period_analysis(HospitalTables(spark, odd_dir)).deliveries
+    # Every field is quoted, so null and empty text are both written as "";
+    # both read back as null.
+    cleaned = R.without_cr(source)
+    cleaned = cleaned.select(*[F.when(F.col(f.name) != "", F.col(f.name)).alias(f.name)
+                               if f.dataType.simpleString() == "string" else F.col(f.name)
+                               for f in cleaned.schema.fields])
+    assert rows_of_spark(exported) == rows_of_spark(cleaned)
