@@ -687,3 +687,20 @@ def author_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.bround("_mean", 1).alias("mean_send"),
                       F.bround("_median", 1).alias("median_send"),
                       F.bround("_vts", 1).alias("mean_validation_to_send"))
+
+
+def recipient_role_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per recipient role, the gateway's own discharge-to-send delay (send
+    day minus the discharge day it records) over the period's letter
+    deliveries: count, mean and exact median (one decimal), minimum and
+    maximum.  Rows missing either day are left out."""
+    d = period_analysis(_t(spark, data_dir)).deliveries
+    delay = F.datediff("sent_on", "discharged_on")
+    rows = d.where(F.col("recipient_role").isNotNull()).select("recipient_role", delay.alias("delay")) \
+        .where(F.col("delay").isNotNull())
+    agg = rows.groupBy("recipient_role").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("delay").alias("_mean"),
+        F.median("delay").alias("_median"), F.min("delay").alias("min_delay"),
+        F.max("delay").alias("max_delay"))
+    return agg.select("recipient_role", "n", F.bround("_mean", 1).alias("mean_delay"),
+                      F.bround("_median", 1).alias("median_delay"), "min_delay", "max_delay")

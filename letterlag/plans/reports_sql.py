@@ -420,3 +420,12 @@ FROM (SELECT a.author_centre, count(*) AS total,
              avg(d.validation_to_send) AS mean_vts
       FROM letter_delays d JOIN letter_authors a ON a.letter_id = d.letter_id
       GROUP BY 1)"""
+
+RECIPIENT_ROLE_DELAYS_SQL = f"""WITH {DELAYS_CTE}
+SELECT recipient_role, count(*) AS n, round_even(avg(delay), 1) AS mean_delay,
+       round_even(median(delay), 1) AS median_delay, min(delay) AS min_delay,
+       max(delay) AS max_delay
+FROM (SELECT recipient_role, CAST(sent_on - discharged_on AS INTEGER) AS delay
+      FROM period_deliveries WHERE recipient_role IS NOT NULL)
+WHERE delay IS NOT NULL
+GROUP BY recipient_role"""
