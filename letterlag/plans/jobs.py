@@ -704,3 +704,12 @@ def recipient_role_delays(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("delay").alias("max_delay"))
     return agg.select("recipient_role", "n", F.bround("_mean", 1).alias("mean_delay"),
                       F.bround("_median", 1).alias("median_delay"), "min_delay", "max_delay")
+
+
+def delivery_channel_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The period's letter deliveries per send month (first day; null when
+    the send day is missing), channel and status, to follow the shift of
+    sends between channels."""
+    d = period_analysis(_t(spark, data_dir)).deliveries
+    return (d.groupBy(F.trunc("sent_on", "month").alias("month"), "channel", "status")
+            .agg(F.count(F.lit(1)).alias("n")))

@@ -429,3 +429,7 @@ FROM (SELECT recipient_role, CAST(sent_on - discharged_on AS INTEGER) AS delay
       FROM period_deliveries WHERE recipient_role IS NOT NULL)
 WHERE delay IS NOT NULL
 GROUP BY recipient_role"""
+
+DELIVERY_CHANNEL_TREND_SQL = f"""WITH {DELAYS_CTE}
+SELECT CAST(date_trunc('month', sent_on) AS DATE) AS month, channel, status, count(*) AS n
+FROM period_deliveries GROUP BY 1, 2, 3"""
