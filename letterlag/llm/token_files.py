@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 
@@ -27,7 +28,7 @@ from tokenizers import Tokenizer
 
 from letterlag.llm.words import groups
 
-CACHED_WORDS = 500_000
+CACHED_WORDS = 250_000
 WRITE_OPTIONS = {
     "parquet.writer.version": "PARQUET_2_0",  # delta encoding where there is no dictionary
     "parquet.enable.dictionary": "true",
@@ -52,25 +53,33 @@ def _encoder(path: str) -> Callable[[Sequence[str]], list[np.ndarray]]:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-    known: dict[str, bytes | None] = {}
+    known: dict[str, bytes] = {}
 
-    def whole(texts: list[str]) -> Iterator[bytes]:
-        for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-            yield np.array(e.ids, np.int32).tobytes()
+    def whole(texts: list[str]) -> list[bytes]:
+        return [array("i", e.ids).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    stops = dict(zip(".,", whole([".", ","])))
+
+    def learn(words: set[str]) -> None:
+        """A full stop or comma after a letter is a piece of its own, so such words are learned without it."""
+        ended = {w for w in words if w[-1:] in stops and w[-2:-1].isalpha()}
+        new = [w for w in (words - ended) | ({w[:-1] for w in ended} - known.keys()) if w and not w[0].isspace()]
+        known.update(zip(new, whole([" " + w for w in new])))
+        known.update((w, known[w[:-1]] + stops[w[-1]]) for w in ended if w[:-1] in known)
 
     def encode(texts: Sequence[str]) -> list[np.ndarray]:
         if len(known) > CACHED_WORDS:
             known.clear()
         parts = [text.split(" ") for text in texts]
-        firsts = list(whole([p.pop(0) for p in parts]))
-        new = set().union(*parts) - known.keys()
-        known.update(dict.fromkeys(new))
-        visible = [w for w in new if w and not w[0].isspace()]
-        known.update(zip(visible, whole([" " + w for w in visible])))
+        firsts = whole([p.pop(0) for p in parts])
+        learn(set().union(*parts) - known.keys())
         out = []
         for text, first, words in zip(texts, firsts, parts):
-            ids = list(map(known.__getitem__, words))
-            out.append(np.frombuffer(next(whole([text])) if None in ids else first + b"".join(ids), np.int32))
+            try:
+                ids = first + b"".join(map(known.__getitem__, words))
+            except KeyError:  # a space beside other white space
+                ids = whole([text])[0]
+            out.append(np.frombuffer(ids, np.int32))
         return out
 
     return encode
