@@ -33,10 +33,11 @@ def positive_id(c: Column | str) -> Column:
 def lenient_id(c: Column | str) -> Column:
     """A decimal number (exponents allowed) truncated toward zero, kept when
     above 0.  ``nan``, ``inf``, empty text and non-numbers give null."""
-    x = strip_space(c).try_cast("double")
-    finite = x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
-    whole = F.when(finite & (x >= 1), F.floor(x))
-    return whole.try_cast("long")
+    v = strip_space(c)
+    # Plain numbers keep their integer digits, which a double would round.
+    whole = F.when(v.rlike(r"^[+]?[0-9]+([.][0-9]*)?$"), F.regexp_extract(v, "[0-9]+", 0).try_cast("long")).when(
+        v.rlike(r"^[+]?([0-9]+[.]?[0-9]*|[.][0-9]+)[eE][+-]?[0-9]+$"), F.floor(v.try_cast("decimal(38,18)")).try_cast("long"))
+    return F.when(whole > 0, whole)
 
 
 def numeric_key(c: Column | str) -> Column:
@@ -44,8 +45,8 @@ def numeric_key(c: Column | str) -> Column:
 
     ``12.0`` gives 12; fractional, signed-junk and non-numeric text give null.
     """
-    d = col(c).try_cast("decimal(38,6)")
-    return F.when(d == F.floor(d), d.try_cast("long"))
+    v = F.trim(col(c))
+    return F.when(v.rlike(r"^[+-]?[0-9]+([.]0*)?$"), F.regexp_extract(v, "^[+-]?[0-9]+", 0).try_cast("long"))
 
 
 def split_ids(c: Column | str) -> Column:

@@ -29,8 +29,8 @@ def filter_deliveries(deliveries: DataFrame, statuses: Sequence[str] = (),
     return deliveries
 
 
-def deliveries_for_stays(deliveries: DataFrame, stay_numbers: DataFrame,
-                         rules: Rules = DEFAULT_RULES) -> DataFrame:
+def deliveries_for_stays(deliveries: DataFrame, stay_numbers: DataFrame, rules: Rules = DEFAULT_RULES,
+                         columns: Sequence[str] = DELIVERY_COLUMNS) -> DataFrame:
     """Letter deliveries of the listed stay numbers (column ``stay_no``),
     with no date filter; repeated rows stay repeated.
 
@@ -40,7 +40,7 @@ def deliveries_for_stays(deliveries: DataFrame, stay_numbers: DataFrame,
     in the log) are dropped at the scan instead of meeting in one task.
     """
     letters = filter_letter_deliveries(deliveries, rules).where(F.col("stay_no") > 0)
-    return letters.join(stay_numbers.select("stay_no"), "stay_no", "left_semi").select(*DELIVERY_COLUMNS)
+    return letters.join(stay_numbers.select("stay_no"), "stay_no", "left_semi").select(*columns)
 
 
 def filter_patient_recipient(deliveries: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -23,9 +23,25 @@ from letterlag.operators.stays import eligible_stays
 from letterlag.sources.tables import HospitalTables
 
 
-def stays_in_scope(t: HospitalTables, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    return eligible_stays(t.stays, t.segments, t.units, t.centres, rules,
-                          pre_partitioned=t.pre_partitioned)
+def stays_in_scope(t: HospitalTables, rules: Rules = DEFAULT_RULES,
+                   period: tuple[dt.date | str, dt.date | str] | None = None,
+                   stay_numbers: DataFrame | None = None) -> DataFrame:
+    """Eligible stays, of a discharge period or of listed numbers if given.
+
+    The last unit's first entry needs all segments of a stay, also those from
+    before the period.  So the stays in question are found first, from a
+    narrow scan, and only their segments are grouped.
+    """
+    stays, segments = t.stays, t.segments
+    if stay_numbers is not None:
+        stays = stays.join(stay_numbers.select("stay_no"), "stay_no", "left_semi")
+        segments = segments.join(stays.select("stay_id"), "stay_id", "left_semi")
+    if period is not None:
+        last = filter_period(segments.where(F.col("is_last") == 1), *period, rules, column="left_at")
+        segments = segments.join(last.select("stay_id"), "stay_id", "left_semi")
+    eligible = eligible_stays(stays, segments, t.units, t.centres, rules,
+                              pre_partitioned=t.pre_partitioned)
+    return eligible if period is None else filter_period(eligible, *period, rules)
 
 
 def letters_in_scope(t: HospitalTables, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -50,7 +66,7 @@ def raw_cohort(t: HospitalTables, stays: DataFrame, rules: Rules = DEFAULT_RULES
 def cohort_by_period(t: HospitalTables, start: dt.date | str, end: dt.date | str,
                      rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Valid cohort rows of stays discharged in ``[start, end]``."""
-    stays = filter_period(stays_in_scope(t, rules), start, end, rules)
+    stays = stays_in_scope(t, rules, period=(start, end))
     return valid_rows(raw_cohort(t, stays, rules)).select(*COHORT_COLUMNS)
 
 
@@ -63,8 +79,7 @@ def cohort_by_stays(t: HospitalTables, stay_numbers: DataFrame,
                     rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Valid linked cohort rows of the requested stay numbers (column
     ``stay_no``), whatever their dates."""
-    requested = stay_numbers.select("stay_no").distinct()
-    stays = stays_in_scope(t, rules).join(requested, "stay_no", "left_semi")
+    stays = stays_in_scope(t, rules, stay_numbers=stay_numbers)
     return valid_rows(raw_cohort(t, stays, rules, with_matched=False)).select(*COHORT_COLUMNS)
 
 

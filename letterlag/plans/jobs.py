@@ -30,7 +30,7 @@ from letterlag.operators import stays as ST
 from letterlag.operators.sizing import with_position
 from letterlag.plans import backfill, suite
 from letterlag.plans.analysis import DEFAULT_END, DEFAULT_START, period_analysis
-from letterlag.plans.cohort import (all_cohort_rows, cohort_by_stays as _cohort_by_stays,
+from letterlag.plans.cohort import (all_cohort_rows, cohort_by_stays as _cohort_by_stays, cohort_stay_numbers,
                                     letters_in_scope, raw_cohort, stays_in_scope)
 from letterlag.session import materialize, run_folder
 from letterlag.sources import records as R
@@ -55,18 +55,10 @@ def _t(spark: SparkSession, data_dir: str) -> HospitalTables:
 
 # --- cohort ------------------------------------------------------------------
 
-def _read_conformed(spark: SparkSession, folder: str) -> DataFrame:
-    """The conformed rows with the ``valid`` partition column typed back."""
-    return (spark.read.parquet(f"{folder}/conformed")
-            .withColumn("valid", F.col("valid").cast("boolean")))
-
-
 def _write_conformed(rows: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     """Write valid rows to ``cohort`` and rejects with reasons to
     ``quarantine``; return both read back."""
-    rows.write.mode("overwrite").partitionBy("valid").parquet(f"{folder}/conformed")
-    spark = rows.sparkSession
-    written = _read_conformed(spark, folder)
+    written = materialize(rows, f"{folder}/conformed", "valid")
     valid = written.where(F.col("valid")).select(*PR.COHORT_COLUMNS)
     rejects = written.where(~F.col("valid")).select(*PR.COHORT_COLUMNS, "reasons")
     return valid, rejects
@@ -76,7 +68,7 @@ def cohort_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eligible (stay, letter) cohort of stays discharged in the period;
     rejected rows are kept in a quarantine table beside it."""
     t = _t(spark, data_dir)
-    stays = PE.filter_period(stays_in_scope(t), DEFAULT_START, DEFAULT_END)
+    stays = stays_in_scope(t, period=(DEFAULT_START, DEFAULT_END))
     rows = PR.conform_letters(raw_cohort(t, stays))
     valid, _ = _write_conformed(rows, run_folder(spark, "cohort_by_period"))
     return valid
@@ -86,7 +78,7 @@ def cohort_by_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cohort of linked letters of the uploaded stay numbers, dates ignored."""
     t = _t(spark, data_dir)
     requested = RQ.requested_stays(t.stay_requests)
-    stays = stays_in_scope(t).join(requested, "stay_no", "left_semi")
+    stays = stays_in_scope(t, stay_numbers=requested)
     rows = PR.conform_letters(raw_cohort(t, stays, with_matched=False))
     valid, _ = _write_conformed(rows, run_folder(spark, "cohort_by_stays"))
     return valid
@@ -95,9 +87,8 @@ def cohort_by_stays(spark: SparkSession, data_dir: str) -> DataFrame:
 def conform_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cohort row over all dates with its validity and reasons."""
     rows = all_cohort_rows(_t(spark, data_dir))
-    folder = run_folder(spark, "conform_letters")
-    rows.write.mode("overwrite").partitionBy("valid").parquet(f"{folder}/conformed")
-    return _read_conformed(spark, folder).select(*PR.COHORT_COLUMNS, "valid", "reasons")
+    written = materialize(rows, f"{run_folder(spark, 'conform_letters')}/conformed", "valid")
+    return written.select(*PR.COHORT_COLUMNS, "valid", "reasons")
 
 
 def eligible_stays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -582,11 +573,13 @@ def records_json_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_clean_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Letter deliveries of the period exported as clean CSV, read back."""
-    letters = period_analysis(_t(spark, data_dir)).deliveries
+    """Letter deliveries of the period exported as clean CSV with all their fields; the main ones read back as text."""
+    t = _t(spark, data_dir)
+    letters = D.deliveries_for_stays(t.deliveries, cohort_stay_numbers(period_analysis(t).cohort),
+                                     columns=t.deliveries.columns)
     folder = run_folder(spark, "clean_csv")
     R.write_clean_csv(letters, folder)
-    return R.read_clean_csv(spark, folder, letters.schema)
+    return R.read_clean_csv(spark, folder, letters.columns).select(*DELIVERY_COLUMNS)
 
 
 def write_analysis_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -597,10 +590,11 @@ def write_analysis_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_missing_ids_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Requested stays found in neither system, exported sorted, read back."""
+    """Requested stays found in neither system, exported sorted, read back with their line's position."""
     folder = run_folder(spark, "missing_ids_csv")
     R.write_missing_ids_csv(_presence(spark, data_dir).where(F.col("missing_both")), folder)
-    return R.read_missing_ids_csv(spark, folder)
+    return with_position(R.read_missing_ids_csv(spark, folder), R.MISSING_IDS_HEADER).select(
+        "pos", R.MISSING_IDS_HEADER)
 
 
 # --- streams -------------------------------------------------------------------
@@ -624,7 +618,7 @@ def stays_without_letter(spark: SparkSession, data_dir: str) -> DataFrame:
     stays the delay indicators cannot see (letter missing, late, mis-filed
     or of another service)."""
     t = _t(spark, data_dir)
-    stays = PE.filter_period(stays_in_scope(t), DEFAULT_START, DEFAULT_END)
+    stays = stays_in_scope(t, period=(DEFAULT_START, DEFAULT_END))
     covered = period_analysis(t).cohort.select("stay_id").distinct()
     return stays.join(covered, "stay_id", "left_anti").select(
         "stay_id", "stay_no", "discharged_at", "last_unit",

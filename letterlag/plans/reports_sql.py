@@ -68,8 +68,8 @@ WHERE pos <= 1000"""
 
 NUMERIC_KEYS_SQL = """
 SELECT document_id, patient_no, patient_key, stay_no AS stay_key FROM (
-  SELECT *, CASE WHEN try_cast(patient_no AS DECIMAL(38,6)) = floor(try_cast(patient_no AS DECIMAL(38,6)))
-                 THEN CAST(try_cast(patient_no AS DECIMAL(38,6)) AS BIGINT) END AS patient_key
+  SELECT *, CASE WHEN regexp_full_match(trim(patient_no), '[+-]?[0-9]+([.]0*)?')
+                 THEN try_cast(split_part(trim(patient_no), '.', 1) AS BIGINT) END AS patient_key
   FROM deliveries)
 WHERE patient_key IS NOT NULL AND stay_no IS NOT NULL"""
 
@@ -143,7 +143,8 @@ MISSING_EVERYWHERE_SQL = f"""WITH {PRESENCE_CTE}
 SELECT stay_no, count(*) OVER () AS n FROM presence WHERE NOT in_ehr AND NOT in_gateway"""
 
 WRITE_MISSING_IDS_CSV_SQL = f"""WITH {PRESENCE_CTE}
-SELECT stay_no FROM presence WHERE NOT in_ehr AND NOT in_gateway"""
+SELECT row_number() OVER (ORDER BY stay_no) AS pos, stay_no AS numero_sejour
+FROM presence WHERE NOT in_ehr AND NOT in_gateway"""
 
 READ_STAY_IDS_TEXT_SQL = f"""
 SELECT list_id, line_no, {_digits('raw_value')} AS stay_no FROM stay_requests

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from letterlag.config import DEFAULT_RULES, Rules
 from letterlag.operators import indicators as I
 from letterlag.operators.pairing import COHORT_COLUMNS, conform_letters
-from letterlag.operators.periods import filter_period, tag_period_windows
+from letterlag.operators.periods import tag_period_windows
 from letterlag.operators.reconcile import letter_delays
 from letterlag.plans.analysis import DEFAULT_END, DEFAULT_START, deliveries_for_cohort
 from letterlag.plans.cohort import raw_cohort, stays_in_scope
@@ -90,11 +90,9 @@ def run_report_suite(spark: SparkSession, data_dir: str, folder: str,
     """Write the shared tables and every indicator under ``folder``; return
     one row per written table with its row count."""
     t = HospitalTables(spark, data_dir)
-    stays = filter_period(stays_in_scope(t, rules), start, end, rules)
-    conform_letters(raw_cohort(t, stays, rules)).write.mode("overwrite").partitionBy(
-        "valid").parquet(f"{folder}/conformed")
-    conformed = spark.read.parquet(f"{folder}/conformed").withColumn(
-        "valid", F.col("valid").cast("boolean"))
+    stays = stays_in_scope(t, rules, period=(start, end))
+    rows = conform_letters(raw_cohort(t, stays, rules))
+    conformed = materialize(rows, f"{folder}/conformed", "valid")
     cohort = materialize(conformed.where("valid").select(*COHORT_COLUMNS), f"{folder}/cohort")
     materialize(conformed.where("NOT valid").drop("valid"), f"{folder}/quarantine")
     deliveries = materialize(deliveries_for_cohort(t, cohort, rules), f"{folder}/deliveries")

@@ -81,11 +81,12 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}/{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, path: str) -> DataFrame:
+def materialize(df: DataFrame, path: str, *partitions: str) -> DataFrame:
     """Write ``df`` as parquet and read it back, cutting its lineage.
 
     Used where a result is consumed several times or must survive executor
-    loss without recomputing a long plan.
+    loss without recomputing a long plan.  It is read under its own schema,
+    because a partitioned table without rows has no file to take one from.
     """
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    df.write.mode("overwrite").partitionBy(*partitions).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -29,16 +29,20 @@ from pyspark.sql.utils import AnalysisException
 
 from letterlag.config import DEFAULT_RULES, Rules
 from letterlag.operators.deliveries import DEDUPE_TIE_COLUMNS, dedupe_key, filter_letter_deliveries
-from letterlag.sources.tables import DELIVERY_COLUMNS, SCHEMAS
+from letterlag.sources.tables import DELIVERY_COLUMNS, SCHEMAS, table_path
 
 KEY_COLUMNS = ("_k_doc", "_k_stay", "_k_sent")
 
 
 def stream_deliveries(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """New delivery files of ``folder`` (matching ``file_glob``) as a stream."""
+    """New delivery files of ``folder`` (matching ``file_glob``) as a stream.
+
+    ``folder`` may also be a single file; looking files up without partition
+    columns allows for both.
+    """
     reader = (spark.readStream.schema(SCHEMAS["deliveries"])
-              .option("pathGlobFilter", file_glob))
+              .option("recursiveFileLookup", "true").option("pathGlobFilter", file_glob))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
@@ -151,8 +155,7 @@ def start_daily_status(spark: SparkSession, source_folder: str, sink_folder: str
 def run_dedupe_stream(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     """Stream the delivery table of ``data_dir`` to completion; return the
     deduplicated rows."""
-    q = start_dedupe(spark, data_dir, f"{folder}/sink", f"{folder}/checkpoint",
-                     file_glob="deliveries.parquet")
+    q = start_dedupe(spark, table_path(data_dir, "deliveries"), f"{folder}/sink", f"{folder}/checkpoint")
     q.awaitTermination()
     return read_deduped(spark, f"{folder}/sink")
 
@@ -165,7 +168,6 @@ def read_daily_status(spark: SparkSession, sink_folder: str) -> DataFrame:
 
 
 def run_daily_status_stream(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
-    q = start_daily_status(spark, data_dir, f"{folder}/sink", f"{folder}/checkpoint",
-                           file_glob="deliveries.parquet")
+    q = start_daily_status(spark, table_path(data_dir, "deliveries"), f"{folder}/sink", f"{folder}/checkpoint")
     q.awaitTermination()
     return read_daily_status(spark, f"{folder}/sink")

@@ -21,8 +21,10 @@ def test_digit_lines(spark):
 
 
 def test_lenient_numbers(spark):
-    values = ["12.7", "nan", "0.5", "inf", "1e3", "-4", "x", None, "1000086991.0"]
-    assert _one(spark, lenient_id, values) == [12, None, None, None, 1000, None, None, None, 1000086991]
+    values = ["12.7", "nan", "0.5", "inf", "1e3", "-4", "x", None, "1000086991.0",
+              "12d", "0x1p3", "9007199254740993", "0.99999999999999999999", " 7\r"]
+    assert _one(spark, lenient_id, values) == [12, None, None, None, 1000, None, None, None, 1000086991,
+                                               None, None, 9007199254740993, None, 7]
 
 
 def test_comma_separated_list(spark):
@@ -31,8 +33,8 @@ def test_comma_separated_list(spark):
 
 
 def test_numeric_keys(spark):
-    values = ["0001002395", "12.0", "12.5", "T123", "", None]
-    assert _one(spark, numeric_key, values) == [1002395, 12, None, None, None, None]
+    values = ["0001002395", "12.0", "12.5", "T123", "", None, "12.0000001"]
+    assert _one(spark, numeric_key, values) == [1002395, 12, None, None, None, None, None]
 
 
 def test_send_status_labels(spark):

@@ -44,9 +44,8 @@ def test_clean_csv_removes_carriage_returns(spark, tmp_path):
     assert "\r" not in raw
     assert raw.startswith('"document_id","note","n"\n')
     assert '"GW1","say ""hi""",' in raw
-    back = R.read_clean_csv(spark, str(tmp_path / "csv"), df.schema)
-    assert sorted(back.collect()) == sorted(spark.createDataFrame(
-        [("GW1", 'say "hi"', None), ("GW2", "ok\n", 3)], df.schema).collect())
+    back = R.read_clean_csv(spark, str(tmp_path / "csv"), df.columns)
+    assert sorted(map(tuple, back.collect())) == [("GW1", 'say "hi"', None), ("GW2", "ok\n", "3")]
 
 
 def test_missing_ids_csv_is_sorted_with_its_header(spark, tmp_path):
@@ -131,15 +130,16 @@ def test_analysis_export_matches_the_delay_table(spark, sf_small):
     delays = period_analysis(HospitalTables(spark, sf_small)).delays
     names = ["Lundi", "Mardi", "Mercredi", "Jeudi", "Vendredi", "Samedi", "Dimanche"]
     expected = {
-        (str(r.letter_id), r.validated_on.strftime("%d/%m/%Y"), r.discharged_on.strftime("%d/%m/%Y"),
+        (str(r.stay_no), r.validated_on.strftime("%d/%m/%Y"), r.discharged_on.strftime("%d/%m/%Y"),
          str(r.send_delay), str(r.validated_on.weekday()), names[r.validated_on.weekday()])
         for r in delays.collect()}
-    got = {(r.letter_id, r.validation_date, r.discharged_on, r.send_delay, r.weekday_no, r.weekday_name)
+    got = {(r.stay_no, r.validation_date, r.discharged_on, r.send_delay, r.weekday_no, r.weekday_name)
            for r in exported.collect()}
     assert got == expected and len(expected) > 0
-    assert exported.columns[:12] == ["letter_id", "patient_no", "stay_no", "source", "discharged_on",
-                                     "gateway_sent_on", "ehr_sent_on", "validated_on", "specialty",
-                                     "send_delay", "validation_delay", "validation_to_send"]
+    assert exported.columns == ["patient_no", "stay_no", "source", "discharged_on", "gateway_sent_on",
+                                "ehr_sent_on", "validated_on", "specialty", "send_delay", "validation_delay",
+                                "validation_to_send", "validation_date", "weekday_no", "weekday_name"]
+    assert {t for _, t in exported.dtypes} == {"string"}
 
 
 def test_clean_export_of_period_deliveries(spark, odd_dir):
@@ -151,7 +151,24 @@ def test_clean_export_of_period_deliveries(spark, odd_dir):
     # Every field is quoted, so null and empty text are both written as "";
     # both read back as null.
     cleaned = R.without_cr(source)
-    cleaned = cleaned.select(*[F.when(F.col(f.name) != "", F.col(f.name)).alias(f.name)
-                               if f.dataType.simpleString() == "string" else F.col(f.name)
-                               for f in cleaned.schema.fields])
+    cleaned = cleaned.select(*[F.when(F.col(c).cast("string") != "", F.col(c).cast("string")).alias(c)
+                               for c in cleaned.columns])
+    assert len(exported.columns) == 11
     assert rows_of_spark(exported) == rows_of_spark(cleaned)
+
+
+def test_clean_export_has_every_delivery_field(spark, sf_small, tmp_path):
+    from letterlag.sources.tables import HospitalTables
+    rows = HospitalTables(spark, sf_small).deliveries.limit(5)
+    R.write_clean_csv(rows, str(tmp_path / "clean"))
+    header = next((tmp_path / "clean").glob("part-*")).read_text(encoding="utf-8").split("\n")[0]
+    assert header.count(",") == 29 and header.startswith('"document_id"')
+
+
+def test_missing_stays_are_numbered(spark, sf_small):
+    from letterlag.plans import jobs
+    exported = jobs.write_missing_ids_csv(spark, sf_small)
+    assert exported.dtypes == [("pos", "bigint"), ("numero_sejour", "bigint")]
+    rows = exported.orderBy("pos").collect()
+    assert [r.pos for r in rows] == list(range(1, len(rows) + 1))
+    assert [r.numero_sejour for r in rows] == sorted(r.numero_sejour for r in rows)

@@ -34,3 +34,17 @@ def test_no_cartesian_products_on_rows(spark, sf_small):
 def test_top_one_per_group_is_limited_before_the_shuffle(spark, sf_small):
     plan = _plan(jobs.dedupe_deliveries(spark, sf_small))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_period_reaches_the_segments_before_the_last_unit_window(spark, sf_small):
+    from letterlag.plans.cohort import cohort_by_period
+    from letterlag.sources.tables import HospitalTables
+    plan = _plan(cohort_by_period(HospitalTables(spark, sf_small), "2024-03-01", "2024-03-31"))
+    assert "GreaterThanOrEqual(left_at," in plan
+
+
+def test_a_period_without_discharges_gives_an_empty_suite(spark, sf_small, tmp_path):
+    from letterlag.plans.suite import run_report_suite
+    counts = {r.report: r.rows for r in run_report_suite(
+        spark, sf_small, str(tmp_path / "suite"), "1999-01-01", "1999-01-31").collect()}
+    assert counts["cohort"] == counts["delays"] == counts["scorecard"] == 0

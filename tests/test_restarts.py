@@ -82,3 +82,12 @@ def test_daily_counts_accept_late_rows(spark, sf_small, tmp_path):
         start_daily_status(spark, inbox, sink, ckpt).awaitTermination()
     expected = filter_letter_deliveries(rows).groupBy("sent_on", "status").agg(F.count(F.lit(1)).alias("n"))
     assert rows_of_spark(read_daily_status(spark, sink)) == rows_of_spark(expected)
+
+
+def test_streams_read_tables_of_several_files(spark, sf_small, tmp_path):
+    from letterlag.streaming.deliveries import run_daily_status_stream
+    log = spark.read.parquet(os.path.join(sf_small, "deliveries.parquet"))
+    log.repartition(3).write.parquet(str(tmp_path / "deliveries.parquet"))
+    one = run_daily_status_stream(spark, sf_small, str(tmp_path / "one"))
+    several = run_daily_status_stream(spark, str(tmp_path), str(tmp_path / "several"))
+    assert one.exceptAll(several).count() == several.exceptAll(one).count() == 0 < one.count()
