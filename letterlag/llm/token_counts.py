@@ -25,15 +25,19 @@ SPACE, LETTER, NUMBER, OTHER = range(4)
 WORD_END = "</w>"
 
 
-def read_pieces(path: str) -> set[bytes]:
-    """The pieces of a byte-level vocabulary file as bytes, whether or not they end a word.
+def byte_signs() -> dict[int, str]:
+    """The sign for each byte in byte-level vocabularies.
 
-    Such files write visible Latin-1 bytes as themselves and the others, in
-    order, as the characters from 256 on.
+    Visible Latin-1 bytes stand for themselves, the others, in order, are the
+    characters from 256 on.
     """
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    byte = {chr(b): b for b in plain} | {
-        chr(256 + k): b for k, b in enumerate(b for b in range(256) if b not in set(plain))}
+    plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    return {b: chr(b) for b in plain} | {b: chr(256 + k) for k, b in enumerate(b for b in range(256) if b not in plain)}
+
+
+def read_pieces(path: str) -> set[bytes]:
+    """The pieces of a byte-level vocabulary file as bytes, whether or not they end a word."""
+    byte = {sign: b for b, sign in byte_signs().items()}
     names = json.loads(Path(path).read_text(encoding="utf-8"))["model"]["vocab"]
     return {bytes(byte[c] for c in n.removesuffix(WORD_END)) for n in names if all(c in byte for c in n.removesuffix(WORD_END))} - {b""}
 

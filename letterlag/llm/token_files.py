@@ -26,6 +26,7 @@ from pyspark.sql.types import LongType
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
+from letterlag.llm.token_counts import byte_signs
 from letterlag.llm.words import groups
 
 CACHED_WORDS = 250_000
@@ -53,6 +54,7 @@ def _encoder(path: str) -> Callable[[Sequence[str]], list[np.ndarray]]:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+    merge, space = tokenizer.model.tokenize, byte_signs()[ord(" ")]
     known: dict[str, bytes] = {}
 
     def whole(texts: list[str]) -> list[bytes]:
@@ -64,6 +66,9 @@ def _encoder(path: str) -> Callable[[Sequence[str]], list[np.ndarray]]:
         """A full stop or comma after a letter is a piece of its own, so such words are learned without it."""
         ended = {w for w in words if w[-1:] in stops and w[-2:-1].isalpha()}
         new = [w for w in (words - ended) | ({w[:-1] for w in ended} - known.keys()) if w and not w[0].isspace()]
+        letters = [w for w in new if w.isascii() and w.isalpha()]  # one piece for certain: straight to the model
+        known.update((w, array("i", [t.id for t in merge(space + w)]).tobytes()) for w in letters)
+        new = [w for w in new if w not in known]
         known.update(zip(new, whole([" " + w for w in new])))
         known.update((w, known[w[:-1]] + stops[w[-1]]) for w in ended if w[:-1] in known)
 
