@@ -73,11 +73,14 @@ def _encoder(path: str) -> Callable[[Sequence[str]], list[np.ndarray]]:
         known.update((w, known[w[:-1]] + stops[w[-1]]) for w in ended if w[:-1] in known)
 
     def encode(texts: Sequence[str]) -> list[np.ndarray]:
-        if len(known) > CACHED_WORDS:
-            known.clear()
         parts = [text.split(" ") for text in texts]
         firsts = whole([p.pop(0) for p in parts])
-        learn(set().union(*parts) - known.keys())
+        words = set().union(*parts)
+        if len(known) > CACHED_WORDS:  # the frequent words are among those of any group
+            still = {w: known[w] for w in words & known.keys()}
+            known.clear()
+            known.update(still)
+        learn(words - known.keys())
         out = []
         for text, first, words in zip(texts, firsts, parts):
             try:
