@@ -88,6 +88,7 @@ class Rules:
     letter_document_type: str = "Lettre de liaison"
     patient_role: str = "Patient"
     success_status: str = "Réussite"
+    failed_status: str = "Échec"
     # Delays below this many days are treated as data errors.
     min_delay_days: int = -3
     late_threshold_days: int = 30

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from letterlag.config import DEFAULT_RULES, Rules
 from letterlag.operators.deliveries import deliveries_for_stays, filter_deliveries
 from letterlag.operators.reconcile import letter_delays
-from letterlag.plans.cohort import cohort_by_period, cohort_stay_numbers
+from letterlag.plans.cohort import cohort_by_period, cohort_by_stays, cohort_stay_numbers
+from letterlag.session import materialize
 from letterlag.sources.tables import HospitalTables
 
 # The two-year span of the sample extracts.
@@ -39,6 +40,15 @@ def deliveries_for_cohort(t: HospitalTables, cohort: DataFrame,
     return deliveries_for_stays(t.deliveries, cohort_stay_numbers(cohort), rules)
 
 
+def stay_list_analysis(t: HospitalTables, stay_numbers: DataFrame, folder: str,
+                       rules: Rules = DEFAULT_RULES) -> PeriodAnalysis:
+    """Cohort, deliveries and delay table of listed stay numbers (column
+    ``stay_no``), whatever their dates; each is written under ``folder`` once."""
+    cohort = materialize(cohort_by_stays(t, stay_numbers, rules), f"{folder}/cohort")
+    deliveries = materialize(deliveries_for_stays(t.deliveries, stay_numbers, rules), f"{folder}/deliveries")
+    return PeriodAnalysis(cohort, deliveries, materialize(letter_delays(cohort, deliveries, rules), f"{folder}/delays"))
+
+
 def period_analysis(t: HospitalTables, start: dt.date | str = DEFAULT_START,
                     end: dt.date | str = DEFAULT_END, rules: Rules = DEFAULT_RULES,
                     specialties: Sequence[str] = (), statuses: Sequence[str] = (),

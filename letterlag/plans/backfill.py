@@ -12,7 +12,8 @@ backfill
 4. deduplicates the union of all windows, one row per document.
 
 Stopping anywhere and running again with the same folder skips the windows
-in the ledger and gives the same final rows.
+in the ledger and gives the same final rows.  The plan has its own entry in
+the ledger, so one that a crash left half-written is written again.
 """
 
 from __future__ import annotations
@@ -21,45 +22,51 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from letterlag.config import DEFAULT_RULES, Rules
 from letterlag.operators.deliveries import dedupe_deliveries, filter_letter_deliveries
 from letterlag.operators.periods import period_windows, tag_period_windows
 from letterlag.plans.cohort import cohort_by_period
+from letterlag.session import read_if_present
 from letterlag.sources.tables import DELIVERY_COLUMNS, SCHEMAS, HospitalTables
 
 LEDGER_SCHEMA = "window_no int"
+PLAN_SCHEMA = "window_no int, stay_no long"
+#: The ledger's entry for the written plan; windows count from 1.
+PLAN_WRITTEN = -1
+#: Tasks that share the rows of one window when a batch is written.
+WRITERS_PER_WINDOW = 4
 
 
-def _read_or_none(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
-    try:
-        reader = spark.read.schema(schema) if schema else spark.read
-        df = reader.parquet(path)
-        df.schema  # resolves the files
-        return df
-    except AnalysisException:
-        return None
+def _record(spark: SparkSession, folder: str, numbers: list[int]) -> None:
+    spark.createDataFrame([(n,) for n in numbers], LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(
+        f"{folder}/ledger")
+
+
+def _ledger(spark: SparkSession, folder: str) -> DataFrame | None:
+    return read_if_present(spark, f"{folder}/ledger", LEDGER_SCHEMA)
 
 
 def plan_windows(t: HospitalTables, start: dt.date, end: dt.date, folder: str,
                  rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The (window_no, stay_no) plan, written once per folder."""
     path = f"{folder}/plan"
-    existing = _read_or_none(t.spark, path)
-    if existing is not None:
-        return existing
-    # The cohort's own period ends at midnight after the last window day.
-    cohort = cohort_by_period(t, start, end + dt.timedelta(days=1), rules)
-    stays = (cohort.where(F.col("stay_no") > 0)
-             .select("stay_no", F.to_date("discharged_at").alias("discharged_on")))
-    plan = tag_period_windows(stays, start, end).select("window_no", "stay_no").distinct()
-    plan.write.mode("overwrite").parquet(path)
-    return t.spark.read.parquet(path)
+    ledger = _ledger(t.spark, folder)
+    if ledger is None or ledger.where(F.col("window_no") == PLAN_WRITTEN).isEmpty():
+        # The cohort's own period ends at midnight after the last window day.
+        cohort = cohort_by_period(t, start, end + dt.timedelta(days=1), rules)
+        stays = (cohort.where(F.col("stay_no") > 0)
+                 .select("stay_no", F.to_date("discharged_at").alias("discharged_on")))
+        plan = tag_period_windows(stays, start, end).select("window_no", "stay_no").distinct()
+        plan.write.mode("overwrite").parquet(path)
+        _record(t.spark, folder, [PLAN_WRITTEN])
+    return t.spark.read.schema(PLAN_SCHEMA).parquet(path)
 
 
 def completed_windows(spark: SparkSession, folder: str) -> DataFrame | None:
-    return _read_or_none(spark, f"{folder}/ledger", LEDGER_SCHEMA)
+    """The finished windows of a backfill, None before it began."""
+    ledger = _ledger(spark, folder)
+    return None if ledger is None else ledger.where(F.col("window_no") != PLAN_WRITTEN)
 
 
 def run_backfill(t: HospitalTables, start: dt.date, end: dt.date, folder: str,
@@ -77,8 +84,7 @@ def run_backfill(t: HospitalTables, start: dt.date, end: dt.date, folder: str,
     plan = plan_windows(t, start, end, folder, rules)
     # Window numbers are period metadata (one per few days), not data.
     all_windows = [r.window_no for r in period_windows(spark, start, end).collect()]
-    ledger = completed_windows(spark, folder)
-    done = set() if ledger is None else {r.window_no for r in ledger.distinct().collect()}
+    done = {r.window_no for r in completed_windows(spark, folder).distinct().collect()}
     pending = [w for w in all_windows if w not in done]
     # The plan holds positive stay numbers only; other numbers never reach the join.
     letters = (filter_letter_deliveries(t.deliveries, rules).where(F.col("stay_no") > 0)
@@ -91,12 +97,13 @@ def run_backfill(t: HospitalTables, start: dt.date, end: dt.date, folder: str,
         batch = pending[i:i + step]
         stays = plan.where(F.col("window_no").isin(batch))
         rows = letters.join(stays, "stay_no").select(*DELIVERY_COLUMNS, "window_no")
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # A few tasks per window, so that a window has few files whatever the join's partitions.
+        (rows.repartition("window_no", F.pmod(F.hash("stay_no"), F.lit(WRITERS_PER_WINDOW)))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("window_no").parquet(f"{folder}/windows"))
-        spark.createDataFrame([(w,) for w in batch], LEDGER_SCHEMA).write.mode("append").parquet(
-            f"{folder}/ledger")
+        _record(spark, folder, batch)
         jobs += 1
-    fetched = _read_or_none(spark, f"{folder}/windows")
+    fetched = read_if_present(spark, f"{folder}/windows", SCHEMAS["deliveries"])
     if fetched is None:
         return spark.createDataFrame([], SCHEMAS["deliveries"]).select(*DELIVERY_COLUMNS)
     return dedupe_deliveries(fetched.select(*DELIVERY_COLUMNS))

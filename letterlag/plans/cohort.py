@@ -18,15 +18,16 @@ from letterlag.config import DEFAULT_RULES, Rules
 from letterlag.operators.letters import eligible_letters
 from letterlag.operators.pairing import (COHORT_COLUMNS, conform_letters, link_letters,
                                          match_orphan_letters, valid_rows)
-from letterlag.operators.periods import filter_period
+from letterlag.operators.periods import filter_current_year, filter_period
 from letterlag.operators.stays import eligible_stays
 from letterlag.sources.tables import HospitalTables
 
 
 def stays_in_scope(t: HospitalTables, rules: Rules = DEFAULT_RULES,
                    period: tuple[dt.date | str, dt.date | str] | None = None,
-                   stay_numbers: DataFrame | None = None) -> DataFrame:
-    """Eligible stays, of a discharge period or of listed numbers if given.
+                   stay_numbers: DataFrame | None = None, year_of: dt.date | str | None = None) -> DataFrame:
+    """Eligible stays, of a discharge period, of listed numbers or of the
+    calendar year of ``year_of`` if given.
 
     The last unit's first entry needs all segments of a stay, also those from
     before the period.  So the stays in question are found first, from a
@@ -36,12 +37,18 @@ def stays_in_scope(t: HospitalTables, rules: Rules = DEFAULT_RULES,
     if stay_numbers is not None:
         stays = stays.join(stay_numbers.select("stay_no"), "stay_no", "left_semi")
         segments = segments.join(stays.select("stay_id"), "stay_id", "left_semi")
-    if period is not None:
-        last = filter_period(segments.where(F.col("is_last") == 1), *period, rules, column="left_at")
+
+    def in_scope(rows: DataFrame, column: str) -> DataFrame:
+        if period is not None:
+            rows = filter_period(rows, *period, rules, column=column)
+        return rows if year_of is None else filter_current_year(rows, year_of, column)
+
+    if period is not None or year_of is not None:
+        last = in_scope(segments.where(F.col("is_last") == 1), "left_at")
         segments = segments.join(last.select("stay_id"), "stay_id", "left_semi")
     eligible = eligible_stays(stays, segments, t.units, t.centres, rules,
                               pre_partitioned=t.pre_partitioned)
-    return eligible if period is None else filter_period(eligible, *period, rules)
+    return in_scope(eligible, "discharged_at")
 
 
 def letters_in_scope(t: HospitalTables, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -50,12 +57,13 @@ def letters_in_scope(t: HospitalTables, rules: Rules = DEFAULT_RULES) -> DataFra
 
 
 def raw_cohort(t: HospitalTables, stays: DataFrame, rules: Rules = DEFAULT_RULES,
-               with_matched: bool = True) -> DataFrame:
+               with_matched: bool = True, letters: DataFrame | None = None) -> DataFrame:
     """Distinct union of linked and matched cohort rows, before validation.
 
-    The two branches are deduplicated together, in one shuffle.
+    The two branches are deduplicated together, in one shuffle.  ``letters``
+    are the eligible letters, if the caller has them already.
     """
-    letters = letters_in_scope(t, rules)
+    letters = letters_in_scope(t, rules) if letters is None else letters
     linked = link_letters(letters, stays, t.outbox, rules, distinct=False)
     if not with_matched:
         return linked.distinct()
@@ -63,10 +71,14 @@ def raw_cohort(t: HospitalTables, stays: DataFrame, rules: Rules = DEFAULT_RULES
     return linked.unionByName(matched).distinct()
 
 
-def cohort_by_period(t: HospitalTables, start: dt.date | str, end: dt.date | str,
-                     rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Valid cohort rows of stays discharged in ``[start, end]``."""
-    stays = stays_in_scope(t, rules, period=(start, end))
+def cohort_by_period(t: HospitalTables, start: dt.date | str | None = None, end: dt.date | str | None = None,
+                     rules: Rules = DEFAULT_RULES, as_of: dt.date | str | None = None) -> DataFrame:
+    """Valid cohort rows of stays discharged in ``[start, end]``; if either is
+    missing, in the calendar year of ``as_of`` (today by default)."""
+    if start is None or end is None:
+        stays = stays_in_scope(t, rules, year_of=as_of or dt.date.today())
+    else:
+        stays = stays_in_scope(t, rules, period=(start, end))
     return valid_rows(raw_cohort(t, stays, rules)).select(*COHORT_COLUMNS)
 
 

@@ -163,6 +163,9 @@ period_cohort AS (
 COHORT_BY_PERIOD_SQL = "WITH " + PERIOD_COHORT_CTE + f"""
 SELECT {COHORT_COLUMNS_SQL} FROM period_cohort"""
 
+COHORT_CURRENT_YEAR_SQL = "WITH " + LEGACY_COHORT_CTE + f"""
+SELECT {COHORT_COLUMNS_SQL} FROM valid_cohort_rows WHERE year = 2024"""
+
 CONFORM_LETTERS_SQL = "WITH " + LEGACY_COHORT_CTE + f"""
 SELECT {COHORT_COLUMNS_SQL},
   (year IS NOT NULL AND coalesce(month, '') <> '' AND validation_delay IS NOT NULL

@@ -127,7 +127,13 @@ CORRECTED_PARTS = dict(
     d3="abs(chosen_on - CAST(discharged_at AS DATE))",
 )
 
-DELAYS_CTE = LEGACY_COHORT_CTE + _DELAYS_TEMPLATE.format(**LEGACY_PARTS)
+
+def delays_steps(scope: str) -> str:
+    """The steps from valid cohort rows in ``scope`` (a condition) to their delay table."""
+    return _DELAYS_TEMPLATE.format(**LEGACY_PARTS | {"period": scope})
+
+
+DELAYS_CTE = LEGACY_COHORT_CTE + delays_steps(LEGACY_PARTS["period"])
 CORRECTED_DELAYS_CTE = CORRECTED_COHORT_CTE + _DELAYS_TEMPLATE.format(**CORRECTED_PARTS)
 
 DELAY_COLUMNS_SQL = """letter_id, patient_no, stay_no, source, discharged_on, gateway_sent_on,

@@ -32,7 +32,7 @@ from letterlag.plans import backfill, suite
 from letterlag.plans.analysis import DEFAULT_END, DEFAULT_START, period_analysis
 from letterlag.plans.cohort import (all_cohort_rows, cohort_by_stays as _cohort_by_stays, cohort_stay_numbers,
                                     letters_in_scope, raw_cohort, stays_in_scope)
-from letterlag.session import materialize, run_folder
+from letterlag.session import materialize, resumable_run, run_folder
 from letterlag.sources import records as R
 from letterlag.sources.tables import (DELIVERY_COLUMNS, HospitalTables, conform_deliveries,
                                       read_deliveries_raw, table_path)
@@ -47,6 +47,8 @@ FAILED_STATUSES = ("Échec",)
 SECURE_CHANNELS = ("MSSANTE", "APICRYPT")
 LATEST_N = 1000
 CAP_N = 5000
+# Fetch windows per job of the backfill: about half a year between restart points.
+WINDOWS_PER_JOB = 26
 
 
 def _t(spark: SparkSession, data_dir: str) -> HospitalTables:
@@ -74,6 +76,14 @@ def cohort_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid
 
 
+def cohort_current_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cohort when no complete period is given: discharges of the current calendar year."""
+    t = _t(spark, data_dir)
+    rows = PR.conform_letters(raw_cohort(t, stays_in_scope(t, year_of=AS_OF)))
+    valid, _ = _write_conformed(rows, run_folder(spark, "cohort_current_year"))
+    return valid
+
+
 def cohort_by_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cohort of linked letters of the uploaded stay numbers, dates ignored."""
     t = _t(spark, data_dir)
@@ -349,10 +359,10 @@ def approx_stays_per_channel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chunked_delivery_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Letter deliveries of the period's cohort fetched window by window into
-    a restartable output, then one row per document."""
-    return backfill.run_backfill(_t(spark, data_dir), *WINDOW_PERIOD,
-                                 run_folder(spark, "chunked_delivery_backfill"))
+    """Letter deliveries of the period's cohort fetched window by window, then
+    one row per document; called again after a stop, it goes on where it was."""
+    with resumable_run(spark, "chunked_delivery_backfill", data_dir, WINDOW_PERIOD) as folder:
+        return backfill.run_backfill(_t(spark, data_dir), *WINDOW_PERIOD, folder, windows_per_job=WINDOWS_PER_JOB)
 
 
 # --- cohort figures ----------------------------------------------------------
@@ -600,15 +610,17 @@ def write_missing_ids_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- streams -------------------------------------------------------------------
 
 def stream_dedupe_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gateway log read as a stream, one row per document, restartable."""
-    folder = run_folder(spark, "stream_dedupe_deliveries")
-    return SD.run_dedupe_stream(spark, data_dir, folder)
+    """The gateway log read as a stream, one row per document; called again
+    after a stop, it goes on from the stream's checkpoint."""
+    with resumable_run(spark, "stream_dedupe_deliveries", data_dir) as folder:
+        return SD.run_dedupe_stream(spark, data_dir, folder)
 
 
 def stream_daily_send_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running letter-delivery counts per send day and status from the log read as a stream."""
-    folder = run_folder(spark, "stream_daily_send_status")
-    return SD.run_daily_status_stream(spark, data_dir, folder)
+    """Running letter-delivery counts per send day and status from the log
+    read as a stream; called again after a stop, it goes on from the checkpoint."""
+    with resumable_run(spark, "stream_daily_send_status", data_dir) as folder:
+        return SD.run_daily_status_stream(spark, data_dir, folder)
 
 
 # --- additional reports ----------------------------------------------------------

@@ -7,10 +7,15 @@ single-machine session without one gets a scratch folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -81,6 +86,33 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}/{uuid.uuid4().hex}"
 
 
+def read_if_present(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+@contextmanager
+def resumable_run(spark: SparkSession, name: str, *work: object) -> Iterator[str]:
+    """The folder of a job run that a later call can take up again.
+
+    ``work`` says what the run does: its sources and parameters.  If the last
+    run of the same work was interrupted, the folder is that run's.  After a
+    finished one it is new, so newer data is never skipped.  Two runs of the
+    same work must not overlap.
+    """
+    key = hashlib.sha256(repr(work).encode()).hexdigest()[:32]
+    folder = f"{shared_dir(spark)}/{name}/{key}"
+    finished = read_if_present(spark, f"{folder}/finished", "run int")
+    run = 0 if finished is None else finished.count()
+    yield f"{folder}/run-{run}"
+    spark.createDataFrame([(run,)], "run int").coalesce(1).write.mode("append").parquet(f"{folder}/finished")
+
+
 def materialize(df: DataFrame, path: str, *partitions: str) -> DataFrame:
     """Write ``df`` as parquet and read it back, cutting its lineage.
 
