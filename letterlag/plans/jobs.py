@@ -34,7 +34,7 @@ from letterlag.plans.cohort import (all_cohort_rows, cohort_by_stays as _cohort_
                                     letters_in_scope, raw_cohort, stays_in_scope)
 from letterlag.session import materialize, resumable_run, run_folder
 from letterlag.sources import records as R
-from letterlag.sources.tables import (DELIVERY_COLUMNS, HospitalTables, conform_deliveries,
+from letterlag.sources.tables import (DELIVERY_COLUMNS, HospitalTables, load_deliveries,
                                       read_deliveries_raw, table_path)
 from letterlag.streaming import deliveries as SD
 
@@ -252,10 +252,10 @@ def tag_period_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- deliveries --------------------------------------------------------------
 
 def ingest_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivery log conformed to the declared 30-field record and
-    written as a typed table."""
+    """The delivery log conformed to the declared 30-field record and written
+    as a typed table; rows with unreadable values are also listed as rejects."""
     raw = read_deliveries_raw(spark, table_path(data_dir, "deliveries"))
-    return materialize(conform_deliveries(raw), run_folder(spark, "ingest_deliveries"))
+    return load_deliveries(raw, run_folder(spark, "ingest_deliveries")).drop("valid", "reasons")
 
 
 def filter_letter_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,16 +10,20 @@ per kept line: ``source_file``, 1-based ``line_no`` and ``stay_no``.
   and is reported by :func:`unusable_lists`.  Values are trimmed and kept
   when all digits; repeats are kept.
 
-Text and CSV files are read by Spark's line reader, so a large file is split
-across tasks; line numbers come from per-split line counts.  Workbooks are zip archives and are decoded one file per task with
-the standard library (no spreadsheet package is needed).
+Text files are read by Spark's line reader, so a large file is split across
+tasks; line numbers come from per-split line counts.  A CSV value may hold line
+feeds, and a workbook is a zip archive, so these are decoded file by file with
+the standard library; a file must fit a task's memory.
 """
 
 from __future__ import annotations
 
+import csv
 import io
 import re
 import zipfile
+from collections.abc import Callable, Iterator
+from itertools import batched
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -37,8 +41,8 @@ MAX_SPLITS = 1_000_000
 STAY_HEADERS = ("num_venue", "num_séjour", "numéro_séjour", "numéro de séjour", "numero_sejour",
                 "numero sejour", "sejour", "séjour", "venue")
 
-# Split a CSV line on commas outside double quotes.
-_CSV_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Rows of a file that are handed to Spark at once.
+ROWS_AT_ONCE = 10_000
 
 
 def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -74,18 +78,23 @@ def read_stay_ids_text(spark: SparkSession, path: str) -> DataFrame:
             .where(F.col("stay_no").isNotNull()))
 
 
-def _unquote(field: Column) -> Column:
-    # (?s): a quoted value may hold a CR or LF.
-    inner = F.regexp_extract(field, r'(?s)^\s*"(.*)"\s*$', 1)
-    quoted = field.rlike(r'(?s)^\s*".*"\s*$')
-    return F.when(quoted, F.regexp_replace(inner, '""', '"')).otherwise(field)
+def _decode_csv(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    csv.field_size_limit(1 << 30)
+    for batch in batches:
+        for path, content in zip(batch["path"], batch["content"]):
+            text = bytes(content).decode("utf-8-sig", "replace")
+            # A carriage return on its own is a stray character, not the end of a line.
+            rows = csv.reader(io.StringIO(re.sub(r"\r(?!\n)", " ", text), newline=""))
+            for some in batched(enumerate(rows, start=1), ROWS_AT_ONCE):
+                yield pd.DataFrame([(path, line_no, fields) for line_no, fields in some],
+                                   columns=["source_file", "line_no", "fields"])
 
 
 def read_csv_rows(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of every CSV file as an array of text fields."""
-    lines = _numbered_lines(spark, path)
-    fields = F.transform(F.split(F.col("value"), _CSV_SPLIT), _unquote)
-    return lines.select("source_file", "line_no", fields.alias("fields"))
+    """Every record of every CSV file as an array of text fields, numbered from 1."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(path)
+    return files.select("path", "content").mapInPandas(
+        _decode_csv, "source_file string, line_no int, fields array<string>")
 
 
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
@@ -131,9 +140,11 @@ def workbook_rows(content: bytes) -> list[tuple[int, list[str | None]]]:
                 text = None if v is None else v.text
                 if kind == "s" and text is not None:
                     text = shared[int(text)]
-            cells[_column_index(c.get("r"))] = text
+            # Without a reference, a cell or row follows the one before.
+            cells[_column_index(c.get("r")) if c.get("r") else max(cells, default=-1) + 1] = text
         width = max(cells) + 1 if cells else 0
-        rows.append((int(row.get("r")), [cells.get(i) for i in range(width)]))
+        number = int(row.get("r") or (rows[-1][0] + 1 if rows else 1))
+        rows.append((number, [cells.get(i) for i in range(width)]))
     return rows
 
 
@@ -153,34 +164,58 @@ def read_xlsx_rows(spark: SparkSession, path: str) -> DataFrame:
         _decode_workbooks, "source_file string, line_no int, fields array<string>")
 
 
-def _stay_column(rows: DataFrame) -> DataFrame:
-    """Per file, the 1-based index of its stay column (null if none), taken
-    from its first line."""
-    headers = [h.lower() for h in STAY_HEADERS]
-    positions = F.transform("fields", lambda f, i: F.when(F.lower(f).isin(*headers), i + 1))
-    first = F.try_element_at(F.filter(positions, lambda i: i.isNotNull()), F.lit(1))
-    return rows.where(F.col("line_no") == 1).select("source_file", first.alias("stay_column"))
+def _stay_column(rows: DataFrame, column: str | None = None, lone_column: bool = False) -> DataFrame:
+    """Per file, the 1-based index of its stay column and how it was found,
+    from its first line; both null if there is none."""
+    known = [h.lower() for h in STAY_HEADERS]
+
+    def first(matches: Callable[[Column], Column]) -> Column:
+        places = F.transform("fields", lambda f, i: F.when(matches(f), i + 1))
+        return F.try_element_at(F.filter(places, lambda i: i.isNotNull()), F.lit(1))
 
+    found = [("name", first(lambda f: F.lower(f).isin(*known)))]
+    if lone_column:
+        found.append(("only", F.when(F.size("fields") == 1, 1)))
+    if column is not None:
+        found.append(("caller", first(lambda f: f == column)))
+    return rows.where(F.col("line_no") == 1).select(
+        "source_file", F.coalesce(*[place for _, place in found]).alias("stay_column"),
+        F.coalesce(*[F.when(place.isNotNull(), how) for how, place in found]).alias("chosen_by"))
 
-def stay_ids_from_rows(rows: DataFrame) -> DataFrame:
-    """Stay numbers of the recognised column.  ``line_no`` counts data lines
-    from 1, the header excluded."""
-    columns = _stay_column(rows).where(F.col("stay_column").isNotNull())
+
+def stay_ids_from_rows(rows: DataFrame, column: str | None = None, lone_column: bool = False) -> DataFrame:
+    """Stay numbers of each file's stay column, with ``chosen_by``.
+
+    The column is the first with a known header (``name``); with
+    ``lone_column``, else the file's only one (``only``); else the one headed
+    exactly ``column`` (``caller``).  ``line_no`` counts data lines from 1,
+    the header excluded.
+    """
+    columns = _stay_column(rows, column, lone_column).where(F.col("stay_column").isNotNull())
     data = rows.where(F.col("line_no") > 1).join(columns, "source_file")
     value = F.try_element_at(F.col("fields"), F.col("stay_column"))
     return (data.select("source_file", (F.col("line_no") - 1).alias("line_no"),
-                        digits_id(value).alias("stay_no"))
+                        digits_id(value).alias("stay_no"), "chosen_by")
             .where(F.col("stay_no").isNotNull()))
 
 
-def unusable_lists(rows: DataFrame) -> DataFrame:
-    """Files with no recognised stay column."""
-    return _stay_column(rows).where(F.col("stay_column").isNull()).select("source_file")
+def unusable_lists(rows: DataFrame, column: str | None = None, lone_column: bool = False) -> DataFrame:
+    """Files in which :func:`stay_ids_from_rows` finds no stay column."""
+    return _stay_column(rows, column, lone_column).where(F.col("stay_column").isNull()).select("source_file")
+
+
+def import_stay_lists(spark: SparkSession, path: str, column: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Stay numbers of all text, CSV and workbook lists in a folder, and the
+    lists without a usable column.  Text lists have ``chosen_by`` = ``text``."""
+    rows = read_csv_rows(spark, path).unionByName(read_xlsx_rows(spark, path))
+    text = read_stay_ids_text(spark, f"{path.rstrip('/')}/*.txt").withColumn("chosen_by", F.lit("text"))
+    return (text.unionByName(stay_ids_from_rows(rows, column, lone_column=True)),
+            unusable_lists(rows, column, lone_column=True))
 
 
 def read_stay_ids_csv(spark: SparkSession, path: str) -> DataFrame:
-    return stay_ids_from_rows(read_csv_rows(spark, path))
+    return stay_ids_from_rows(read_csv_rows(spark, path)).drop("chosen_by")
 
 
 def read_stay_ids_xlsx(spark: SparkSession, path: str) -> DataFrame:
-    return stay_ids_from_rows(read_xlsx_rows(spark, path))
+    return stay_ids_from_rows(read_xlsx_rows(spark, path)).drop("chosen_by")

@@ -11,10 +11,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from letterlag.session import materialize
+
 
 L, S, I, D = T.LongType(), T.StringType(), T.IntegerType(), T.DateType()
 TS = T.TimestampNTZType()
@@ -113,17 +115,56 @@ def read_deliveries_raw(spark: SparkSession, path: str) -> DataFrame:
     return raw.toDF(*[c.lower() for c in raw.columns])
 
 
-def conform_deliveries(raw: DataFrame) -> DataFrame:
-    """Keep the 30 declared delivery fields in order, adding absent ones as
-    null and casting present ones to the declared type; extra fields go."""
+def _delivery_fields(raw: DataFrame) -> list[tuple[str, Column | None, Column]]:
+    """Per declared field its name, the value as given (None if absent) and the typed value.
+
+    A value that can't be read as the declared type becomes null.  Days given
+    as text must be whole ``yyyy-mm-dd`` days.
+    """
     present = {c.lower(): c for c in raw.columns}
-    cols = []
+    out = []
     for name, dtype in DELIVERY_FIELDS:
-        if name in present:
-            cols.append(F.col(f"`{present[name]}`").cast(dtype).alias(name))
-        else:
-            cols.append(F.lit(None).cast(dtype).alias(name))
-    return raw.select(*cols)
+        if name not in present:
+            out.append((name, None, F.lit(None).cast(dtype)))
+            continue
+        given = F.col(f"`{present[name]}`")
+        typed = given.try_cast(dtype)
+        if dtype == D and raw.schema[present[name]].dataType == S:
+            typed = F.when(given.rlike(r"^\s*[0-9]{4}-[0-9]{2}-[0-9]{2}\s*$"), typed)
+        out.append((name, given, typed))
+    return out
+
+
+def conform_deliveries(raw: DataFrame) -> DataFrame:
+    """The 30 declared delivery fields in order, one row per row of ``raw``.
+
+    Absent fields and unreadable values are null, extra fields go.
+    """
+    return raw.select(*[typed.alias(name) for name, _, typed in _delivery_fields(raw)])
+
+
+def unreadable_fields(raw: DataFrame) -> Column:
+    """Sorted names of the fields whose value can't be read as the declared type."""
+    checks = [F.when(given.isNotNull() & typed.isNull(), F.lit(name))
+              for name, given, typed in sorted(_delivery_fields(raw), key=lambda f: f[0]) if given is not None]
+    return F.array_compact(F.array(F.lit(None).cast("string"), *checks))
+
+
+def load_deliveries(raw: DataFrame, folder: str) -> DataFrame:
+    """Loads a delivery log of any column types; one bad value never stops it.
+
+    Readable rows are written typed to ``deliveries`` under ``folder``, the
+    others as they came, with ``reasons``, to ``rejects``.  Returns every row
+    typed, unreadable values null, with ``valid`` and ``reasons``.
+    """
+    given = raw.select(*[value.alias(name) for name, value, _ in _delivery_fields(raw) if value is not None],
+                       unreadable_fields(raw).alias("reasons"))
+    readable = F.size("reasons") == 0
+    typed = materialize(conform_deliveries(given.where(readable)), f"{folder}/deliveries")
+    rejects = materialize(given.where(~readable), f"{folder}/rejects")
+    return typed.select("*", F.lit(True).alias("valid"), F.array().cast("array<string>").alias("reasons")).unionByName(
+        rejects.select(*[value.alias(name) for name, _, value in _delivery_fields(rejects)],
+                       F.lit(False).alias("valid"), "reasons"))
 
 
 # Size checks already made, per application and lookup path.

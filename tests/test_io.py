@@ -172,3 +172,46 @@ def test_missing_stays_are_numbered(spark, sf_small):
     rows = exported.orderBy("pos").collect()
     assert [r.pos for r in rows] == list(range(1, len(rows) + 1))
     assert [r.numero_sejour for r in rows] == sorted(r.numero_sejour for r in rows)
+
+
+def test_csv_values_may_hold_line_feeds(spark, tmp_path):
+    # Made-up upload: a quoted line feed around a value and inside a comment.
+    (tmp_path / "list_1.csv").write_bytes(b'"commentaire","sejour"\n"","123\n"\n"two\nlines","4"\r\n"","5"\n')
+    rows = read_stay_ids_csv(spark, str(tmp_path)).collect()
+    assert sorted((r.line_no, r.stay_no) for r in rows) == [(1, 123), (2, 4), (3, 5)]
+
+
+def test_workbook_cells_without_references(spark, tmp_path):
+    import io
+    import re
+    import zipfile
+    from letterlag.sources.stay_lists import workbook_rows
+    with zipfile.ZipFile(io.BytesIO(workbook([["x", "venue"], ["y", "7"]]))) as z:
+        files = {n: z.read(n) for n in z.namelist()}
+    sheet = "xl/worksheets/sheet1.xml"
+    files[sheet] = re.sub(rb' r="[A-Z]*[0-9]+"', b"", files[sheet])
+    with zipfile.ZipFile(tmp_path / "list_1.xlsx", "w") as z:
+        for name, content in files.items():
+            z.writestr(name, content)
+    assert workbook_rows((tmp_path / "list_1.xlsx").read_bytes()) == [(1, ["x", "venue"]), (2, ["y", "7"])]
+
+
+def test_unreadable_delivery_values_are_rejected_with_reasons(spark, tmp_path):
+    from letterlag.sources.tables import load_deliveries
+    # Made-up log as text: a good row, a bad stay number and day, and nulls.
+    raw = spark.createDataFrame([("GW1", "12", "2024-03-04"), ("GW2", "12x", "2024"), ("GW3", None, None)],
+                                "DOCUMENT_ID string, stay_no string, sent_on string")
+    rows = load_deliveries(raw, str(tmp_path)).orderBy("document_id").collect()
+    assert [(r.document_id, r.stay_no, r.sent_on, r.valid, r.reasons) for r in rows] == [
+        ("GW1", 12, dt.date(2024, 3, 4), True, []), ("GW2", None, None, False, ["sent_on", "stay_no"]),
+        ("GW3", None, None, True, [])]
+    rejects = spark.read.parquet(str(tmp_path / "rejects")).collect()
+    assert [(r.document_id, r.stay_no, r.sent_on) for r in rejects] == [("GW2", "12x", "2024")]
+
+
+def test_missing_extract_columns_are_all_named(spark):
+    import pytest
+    from letterlag.plans.extracts import delays_from_extracts
+    rows = spark.createDataFrame([(1,)], "Sejour long")
+    with pytest.raises(ValueError, match="letters: sejour.*deliveries: role"):
+        delays_from_extracts(rows, rows, {"stay_no": "sejour"}, {"stay_no": "Sejour", "recipient_role": "role"})
