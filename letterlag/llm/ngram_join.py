@@ -35,6 +35,7 @@ VALUES = BANDS * BAND_VALUES
 TOLERANCE = 1e-6
 BLOCK = 1000
 PAIRS_AT_ONCE = 100_000
+DEALT_BYTES = 16 << 20
 
 
 def _seeds(n: int) -> np.ndarray:
@@ -111,22 +112,29 @@ def _block_pairs(node: int, key: int, members: int) -> list[tuple[int, int, int]
 
 
 def _deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """A row per candidate, bucket and block pair, with what a comparison needs."""
+    """A row per candidate, bucket and block pair, with what a comparison needs.
+
+    A member of a large group gives many rows, so they leave in pieces of bounded size.
+    """
+    columns = ["bucket", "low", "high", "own", "node", "copies", "buckets", "signature", "shingles"]
     for batch in batches:
         for part in groups(batch["text"].tolist()):
             some = batch.iloc[part]
             sets = list(_sets(some["text"].tolist()))
-            rows = []
+            rows, size = [], 0
             for s, signature, r in zip(sets, min_hashes(sets), some.itertuples()):
                 aligned = np.zeros(BANDS, np.int64)
                 for b in r.buckets:
                     aligned[b["bucket"] & 31] = b["bucket"]
+                compared = aligned.tobytes(), signature.tobytes(), s.tobytes()
                 for b in r.buckets:
                     for low, high, own in _block_pairs(r.row_key, b["bucket"], b["members"]):
-                        rows.append((b["bucket"], low, high, own, r.row_key, r.copies,
-                                     aligned.tobytes(), signature.tobytes(), s.tobytes()))
-            yield pd.DataFrame(rows, columns=["bucket", "low", "high", "own", "node", "copies",
-                                              "buckets", "signature", "shingles"])
+                        rows.append((b["bucket"], low, high, own, r.row_key, r.copies, *compared))
+                        size += sum(map(len, compared))
+                        if size > DEALT_BYTES:
+                            yield pd.DataFrame(rows, columns=columns)
+                            rows, size = [], 0
+            yield pd.DataFrame(rows, columns=columns)
 
 
 def _survivors(i: np.ndarray, j: np.ndarray, band: int, buckets: np.ndarray, signatures: np.ndarray,
