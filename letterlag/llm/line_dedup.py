@@ -100,8 +100,9 @@ def repeated_lines(docs: DataFrame, fuzzy_words: int = FUZZY_WORDS) -> DataFrame
     """
     folder = run_folder(docs.sparkSession, "line-dedup")
     rows = _split(docs)
-    split = rows.select("doc_id", "row_key", F.posexplode("lines").alias("line_no", "line"))
-    words = split.select("doc_id", "row_key", "line_no", _words(F.col("line")).alias("words")).where("size(words) > 0")
+    # An inner explode would split every text twice more, to filter on its line count.
+    split = rows.select("doc_id", "row_key", F.posexplode_outer("lines").alias("line_no", "line"))
+    words = split.where(F.trim("line") != "").select("doc_id", "row_key", "line_no", _words(F.col("line")).alias("words"))
     n = F.size("words")
     lines = materialize(words.select(
         F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key", "line_no", F.xxhash64("words").alias("key"),
