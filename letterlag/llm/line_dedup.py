@@ -52,8 +52,8 @@ def _without(words: Column, place: Column) -> Column:
         F.concat(F.slice(words, F.lit(1), place - 1), F.slice(words, place + 1, F.size(words))))
 
 
-def _neighbours(lines: DataFrame) -> DataFrame:
-    """Lines (``line``, ``words``) that have an earlier line within one word edit.
+def _neighbours(lines: DataFrame, folder: str) -> DataFrame:
+    """Lines (``line`` long in their order, ``words``) that have an earlier line within one word edit.
 
     A variant's hash combines each remaining word with its new position, so one
     pass over a line's words gives all its variants, however long it is.
@@ -64,11 +64,13 @@ def _neighbours(lines: DataFrame) -> DataFrame:
         "line", (F.col("at") + 1).alias("place"),
         F.xxhash64("word", "at").alias("here"), F.xxhash64("word", F.col("at") - 1).alias("moved"))
     # Combined by exclusive or: the words before at their place, those after moved by one.
-    deleted = words.select("line", "place", F.bit_xor("here").over(up_to).bitwiseXOR(F.col("here")).bitwiseXOR(
-        F.bit_xor("moved").over(whole)).bitwiseXOR(F.bit_xor("moved").over(up_to)).alias("variant"))
-    full = words.groupBy("line").agg(F.bit_xor("here").alias("variant")).select(
-        "line", F.lit(0).alias("place"), "variant")
-    variants = deleted.unionByName(full)
+    deleted = words.select("line", "place", F.bit_xor("here").over(whole).alias("full"), F.bit_xor("here").over(
+        up_to).bitwiseXOR(F.col("here")).bitwiseXOR(F.bit_xor("moved").over(whole)).bitwiseXOR(
+        F.bit_xor("moved").over(up_to)).alias("variant"))
+    own = F.struct("place", "variant")
+    uncut = F.struct(F.lit(0).alias("place"), F.col("full").alias("variant"))
+    variants = materialize(deleted.select("line", F.inline(
+        F.when(F.col("place") == 1, F.array(own, uncut)).otherwise(F.array(own)))), f"{folder}/variants")
 
     # Lines meet with the word deleted at the same place, or one of them whole.
     earliest = variants.groupBy("variant", "place").agg(F.min("line").alias("first"), F.max("line").alias("last"))
@@ -116,14 +118,16 @@ def repeated_lines(docs: DataFrame, fuzzy_words: int = FUZZY_WORDS) -> DataFrame
     halves = firsts.select("key", F.explode("first.halves").alias("half"))
     shared = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half")
     near = halves.join(shared, "half").select("key").distinct()
-    wanted = (firsts.join(near, "key").groupBy(F.col("first.row_key").alias("row_key"))
-              .agg(F.collect_list("first.line_no").alias("wanted")))
-    texts = materialize(
-        rows.join(wanted, "row_key").select(
-            F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key", "lines", F.explode("wanted").alias("line_no"))
-        .select(place.alias("line"), _words(F.get("lines", "line_no")).alias("words"))
-        .dropDuplicates(["line"]), f"{folder}/candidates")
-    fuzzy = _neighbours(texts).select("line.row_key", "line.line_no")
+    # Written first, so that its size is known: while it is small, it goes to the texts and these stay where they are.
+    wanted = materialize(firsts.join(near, "key").groupBy(F.col("first.row_key").alias("row_key"))
+                         .agg(F.collect_list("first.line_no").alias("wanted")), f"{folder}/wanted")
+    texts = (rows.join(wanted, "row_key").select(
+        F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key", "lines", F.explode("wanted").alias("line_no"))
+        .select(*ORDER, _words(F.get("lines", "line_no")).alias("words")).dropDuplicates(ORDER))
+    # Numbered in their order: one number stands for the line in each of its variants.
+    numbered = materialize(texts.orderBy(*ORDER).select(
+        F.monotonically_increasing_id().alias("line"), "row_key", "line_no", "words"), f"{folder}/candidates")
+    fuzzy = _neighbours(numbered.select("line", "words"), folder).join(numbered, "line").select("row_key", "line_no")
     return materialize(exact.union(fuzzy).distinct(), f"{folder}/repeated")
 
 
