@@ -1,12 +1,9 @@
 """Finds passages of benchmark items in texts.
 
-Every window of a text that is as many words long as an item gets a 64-bit
-SimHash of its five-word shingles.  Fingerprints are cut into four blocks of
-16 bits: if two differ in at most 15 bits, one of their blocks differs in at
-most three, so four table lookups find every window within that radius of an
-item.  Candidates are verified by the weighted Jaccard similarity of their
-shingle counts.  Windows that share no shingle with an item of their length
-have similarity zero and get no fingerprint.
+Every window of a text that is as many words long as an item is compared with
+it by the weighted Jaccard similarity of their five-word shingles.  To be
+similar enough, the two must have a certain number of shingles in common, so
+windows that hold fewer shingles of the item are passed over without loss.
 """
 
 from __future__ import annotations
@@ -24,21 +21,10 @@ from letterlag.llm.words import groups, shingles, word_hashes
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
-RADIUS, BLOCKS, BLOCK_BITS = 15, 4, 16
 ITEM_BYTES_AT_ONCE = 4_000_000
 LEAK = "array<struct<item_id:long,first_word:int,words:int,similarity:double>>"
 
 
-def fingerprints(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The SimHash of each non-empty range of shingle hashes; a repeated shingle counts each time."""
-    sizes = ends - starts
-    begin = np.concatenate([[0], np.cumsum(sizes)[:-1]])
-    flat = values[np.arange(sizes.sum()) + np.repeat(starts - begin, sizes)]
-    bits = np.unpackbits(flat.view(np.uint8).reshape(-1, 8), axis=1)
-    ones = np.add.reduceat(bits, begin, axis=0, dtype=np.int32)
-    return np.packbits(2 * ones > sizes[:, None], axis=1).view(np.uint64).ravel()
-
-
 def weighted_jaccard(a: np.ndarray, b: np.ndarray) -> float:
     """Sum of the smaller over the sum of the larger count of every shingle."""
     values, place = np.unique(np.concatenate([a, b]), return_inverse=True)
@@ -47,7 +33,7 @@ def weighted_jaccard(a: np.ndarray, b: np.ndarray) -> float:
 
 
 class ItemIndex:
-    """Fingerprints and shingles of benchmark items, by their number of words."""
+    """Shingles of benchmark items, by their number of words."""
 
     def __init__(self, items: list[tuple[int, str]]):
         words, bounds = word_hashes([text for _, text in items])
@@ -56,22 +42,11 @@ class ItemIndex:
         for n in np.unique(np.diff(bounds)):
             own = np.flatnonzero(np.diff(bounds) == n)
             if n:
-                prints = fingerprints(values, ends[own], ends[own + 1])
                 bags = [values[ends[k]:ends[k + 1]] for k in own]
-                self.by_words[int(n)] = {"ids": [items[k][0] for k in own], "bags": bags, "prints": prints,
-                                         "shingles": np.unique(np.concatenate(bags)), "near": self._near(prints)}
+                self.by_words[int(n)] = {"ids": [items[k][0] for k in own], "bags": bags,
+                                         "shingles": np.unique(np.concatenate(bags))}
         self.all = np.unique(values)
 
-    @staticmethod
-    def _near(prints: np.ndarray) -> np.ndarray:
-        """By block and block value: whether some item's block is within the radius' share."""
-        near = np.zeros((BLOCKS, 1 << BLOCK_BITS), bool)
-        near[np.arange(BLOCKS)[:, None], prints.view(np.uint16).reshape(-1, BLOCKS).T] = True
-        every = np.arange(1 << BLOCK_BITS)
-        for _ in range(RADIUS // BLOCKS):
-            near = np.logical_or.reduce([near, *(near[:, every ^ (1 << b)] for b in range(BLOCK_BITS))])
-        return near
-
     def leaks(self, texts: list[str], threshold: float) -> Iterator[list[dict]]:
         for part in groups(texts):
             words, bounds = word_hashes(texts[part])
@@ -100,12 +75,17 @@ class ItemIndex:
         last = np.minimum(first + length, ends[text + 1])
         whole = (last - first == length) | (first == ends[text])
         first, last, text = first[whole], last[whole], text[whole]
-        prints = fingerprints(values, first, last)
-        blocks = prints.view(np.uint16).reshape(-1, BLOCKS)
-        close = np.flatnonzero(own["near"][np.arange(BLOCKS), blocks].any(axis=1))
-        for k, item in enumerate(own["ids"]):
+        # Similarity is shared / (both sizes - shared), so this many shingles must be shared; less a rounding error.
+        need = threshold / (1 + threshold) * (last - first + length) - 1e-6
+
+        def enough(shared: np.ndarray) -> np.ndarray:
+            return np.searchsorted(shared, last) - np.searchsorted(shared, first) >= need
+
+        close = enough(hits)
+        first, last, text, need = first[close], last[close], text[close], need[close]
+        for k, item in enumerate(own["ids"]) if len(first) else ():
             bag = own["bags"][k]
-            for w in close[np.bitwise_count(prints[close] ^ own["prints"][k]) <= RADIUS]:
+            for w in np.flatnonzero(enough(hits[np.isin(values[hits], bag)])):
                 alike = weighted_jaccard(values[first[w]:last[w]], bag)
                 best = found[text[w]].get(item)
                 if alike >= threshold and (best is None or alike > best["similarity"]):
