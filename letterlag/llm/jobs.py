@@ -80,7 +80,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words and word pieces of every document, to plan a training budget."""
     return token_counts.count_tokens(
-        table(spark, data_dir, "documents"), token_counts.read_pieces(tokenizer_file("word_bpe_49k.json")))
+        table(spark, data_dir, "documents"), *token_counts.read_pieces(tokenizer_file("word_bpe_49k.json")))
 
 
 def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Counts the word pieces of texts without building them.
 
-Words are cut greedily into the longest pieces of a vocabulary.  A trie of the
+Words are cut greedily into the longest pieces of a vocabulary, which has
+separate pieces for the end of a word and for the places before.  A trie of the
 pieces becomes an automaton: where a word leaves the trie, a failure link leads
 to the state of what is still open, and a precomputed count says how many
 pieces were closed on the way.  Every byte is read once, for many words at a time.
@@ -35,44 +36,49 @@ def byte_signs() -> dict[int, str]:
     return {b: chr(b) for b in plain} | {b: chr(256 + k) for k, b in enumerate(b for b in range(256) if b not in plain)}
 
 
-def read_pieces(path: str) -> set[bytes]:
-    """The pieces of a byte-level vocabulary file as bytes, whether or not they end a word."""
+def read_pieces(path: str) -> tuple[set[bytes], set[bytes]]:
+    """The pieces of a byte-level vocabulary file as bytes: those before a word's end, and those that end one."""
     byte = {sign: b for b, sign in byte_signs().items()}
-    names = json.loads(Path(path).read_text(encoding="utf-8"))["model"]["vocab"]
-    return {bytes(byte[c] for c in n.removesuffix(WORD_END)) for n in names if all(c in byte for c in n.removesuffix(WORD_END))} - {b""}
+    inside, last = set(), set()
+    for name in json.loads(Path(path).read_text(encoding="utf-8"))["model"]["vocab"]:
+        signs = name.removesuffix(WORD_END)
+        if signs and all(c in byte for c in signs):
+            (inside if signs == name else last).add(bytes(byte[c] for c in signs))
+    return inside, last
 
 
 class PieceCounter:
-    """The automaton of a set of pieces; single bytes always count as pieces."""
+    """The automaton of the pieces before a word's end and those that end one; single bytes always count as both."""
 
-    def __init__(self, pieces: set[bytes]):
-        pieces = pieces | {bytes([b]) for b in range(256)}
+    def __init__(self, inside: set[bytes], last: set[bytes]):
+        single = {bytes([b]) for b in range(256)}
+        inside, last = inside | single, last | single
         children: list[dict[int, int]] = [{}]
-        whole = [False]
+        goes_on, ends = [False], [False]
         above = [(0, 0)]
-        for piece in sorted(pieces, key=lambda p: (len(p), p)):
+        for piece in sorted(inside | last, key=lambda p: (len(p), p)):
             state = 0
             for byte in piece:
                 if byte not in children[state]:
                     children[state][byte] = len(children)
                     children.append({})
-                    whole.append(False)
+                    goes_on.append(False)
+                    ends.append(False)
                     above.append((state, byte))
                 state = children[state][byte]
-            whole[state] = True
+            goes_on[state], ends[state] = piece in inside, piece in last
         link, closed, rest = ([0] * len(children) for _ in range(3))
         level = list(children[0].values())
         while level:  # shorter strings first: links lead to them
             for state in level:
                 parent, byte = above[state]
-                if whole[state]:
-                    closed[state] = 1
-                else:
-                    at, n = link[parent], closed[parent]
-                    while byte not in children[at]:
-                        at, n = link[at], n + closed[at]
-                    link[state], closed[state] = children[at][byte], n
-                rest[state] = closed[state] + rest[link[state]]
+                # Where the string leads if it is not a piece itself, and the pieces that this closes.
+                at, n = link[parent], closed[parent]
+                while byte not in children[at]:
+                    at, n = link[at], n + closed[at]
+                at = children[at][byte]
+                link[state], closed[state] = (0, 1) if goes_on[state] else (at, n)
+                rest[state] = 1 if ends[state] else n + rest[at]
             level = [child for state in level for child in children[state].values()]
         #: By state: where a failure leads, the pieces it closes, and those a word closes if it ends here.
         self.link, self.closed, self.rest = (np.array(x, np.int32) for x in (link, closed, rest))
@@ -159,13 +165,15 @@ def split_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
     return data, at[first[visible]], at[last[visible]], np.searchsorted(first[visible], bounds)
 
 
-def count_tokens(docs: DataFrame, pieces: set[bytes]) -> DataFrame:
+def count_tokens(docs: DataFrame, pieces: set[bytes], last: set[bytes] | None = None) -> DataFrame:
     """Words and word pieces of every row of ``docs`` (doc_id long, text string).
 
+    ``last`` are the pieces that end a word, where ``pieces`` then don't count;
+    without it, ``pieces`` stand anywhere.
     Returns ``doc_id``, ``n_words`` and ``n_tokens``.  Texts are composed (NFC)
     and put in lower case first.  Null and empty texts have none of either.
     """
-    counter = docs.sparkSession.sparkContext.broadcast(PieceCounter(pieces))
+    counter = docs.sparkSession.sparkContext.broadcast(PieceCounter(pieces, pieces if last is None else last))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -1,5 +1,6 @@
 """Token files, word-piece counts and nearest vectors against plain versions."""
 
+import json
 import os
 import random
 import zlib
@@ -56,6 +57,24 @@ def test_pieces_equal_greedy_longest_match(documents):
         assert (r.n_words, r.n_tokens) == (len(words), sum(map(greedy, words)))
 
 
+def test_pieces_that_end_a_word_count_only_there(documents, tmp_path):
+    random_ = random.Random(6)
+    inside, last = ({"".join(random_.choices("abc", k=random_.randrange(1, 7))) for _ in range(60)} for _ in range(2))
+    path = tmp_path / "vocabulary.json"
+    path.write_text(json.dumps({"model": {"vocab": {p: k for k, p in enumerate([*inside, *(f"{p}</w>" for p in last)])}}}))
+    texts = ["".join(random_.choices("abc ", [4, 4, 4, 1], k=200)) for _ in range(30)]
+
+    def greedy(word):
+        n = 1
+        while len(word) > 1 and word not in last:
+            k = next((k for k in range(min(6, len(word) - 1), 1, -1) if word[:k] in inside), 1)
+            word, n = word[k:], n + 1
+        return n
+
+    found = token_counts.count_tokens(documents(*enumerate(texts)), *token_counts.read_pieces(str(path))).collect()
+    assert {r.doc_id: r.n_tokens for r in found} == {k: sum(map(greedy, t.split())) for k, t in enumerate(texts)}
+
+
 def test_nearest_vectors(spark, sf_mid):
     vectors = spark.read.parquet(f"{sf_mid}/embeddings.parquet")
     found = neighbours.nearest(vectors, F.col("vec_id") % 50 == 0).collect()
