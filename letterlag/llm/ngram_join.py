@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from letterlag.llm.graph import components
@@ -220,6 +220,11 @@ def _comparer(threshold: float):
     return compare
 
 
+def _row_key() -> Column:
+    """Hash of id and text, the same for every type of id."""
+    return F.xxhash64(F.col("doc_id").cast("long"), "text").alias("row_key")
+
+
 def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Every row of ``docs`` (doc_id long, text string) with its near-duplicate class.
 
@@ -232,7 +237,7 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """
     spark = docs.sparkSession
     folder = run_folder(spark, "near-duplicates")
-    rows = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), F.col("doc_id").cast("long"), "text")
+    rows = docs.select(_row_key(), F.col("doc_id").cast("long"), "text")
     signed = materialize(rows.where("text IS NOT NULL").mapInPandas(
         _sign, "row_key long, doc_id long, set_id binary, bands array<long>"), f"{folder}/signed")
     nodes = materialize(signed.groupBy("set_id").agg(
@@ -275,5 +280,5 @@ def keep_representatives(docs: DataFrame, threshold: float = THRESHOLD) -> DataF
     All columns stay as they are.  Rows with null text are kept, once if repeated.
     """
     kept = near_duplicates(docs, threshold).where("row_key = class_key").select(F.col("row_key").alias("_row")).distinct()
-    keyed = docs.withColumn("_row", F.xxhash64(F.col("doc_id").cast("long"), "text"))
+    keyed = docs.withColumn("_row", _row_key())
     return keyed.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")

@@ -65,6 +65,13 @@ def test_one_row_of_each_class_stays_with_its_columns(documents):
     assert ngram_join.keep_representatives(docs.where("false")).count() == 0
 
 
+def test_one_row_of_each_class_stays_for_ids_of_other_types(documents):
+    docs = documents((3, "some text"), (1, "some text"), (5, "other"), (None, "third"))
+    for kind in ("int", "string"):
+        kept = ngram_join.keep_representatives(docs.withColumn("doc_id", docs.doc_id.cast(kind)))
+        assert sorted(int(r.doc_id or 0) for r in kept.collect()) == [0, 1, 5]
+
+
 def one_edit(a, b):
     if len(a) < len(b):
         a, b = b, a
