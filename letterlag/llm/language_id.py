@@ -6,6 +6,7 @@ language is the one with the largest mean probability over all its bytes.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -20,6 +21,7 @@ from letterlag.llm.words import groups
 WINDOW = 64
 WINDOWS_AT_ONCE = 4096
 UNKNOWN = "und"
+NO_LETTERS = re.compile(r"[\W\d_]+")
 
 
 def windows(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -41,7 +43,7 @@ def windows(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return data[np.repeat(np.cumsum(filled) - filled, counts)[:, None] + place], counted, first
 
 
-def _sample(docs: DataFrame, per_language: int, excerpt: int) -> list[tuple[str, str]]:
+def _sample(docs: DataFrame, per_language: int = 200, excerpt: int = 1000) -> list[tuple[str, str]]:
     """(language, excerpt) of at most ``per_language`` documents of each language, from anywhere in their text."""
     order = Window.partitionBy("lang").orderBy("pick", "doc_id")
     ids = docs.where("lang IS NOT NULL AND text IS NOT NULL AND doc_id IS NOT NULL").select(
@@ -49,7 +51,8 @@ def _sample(docs: DataFrame, per_language: int, excerpt: int) -> list[tuple[str,
         "rank", F.row_number().over(order)).where(F.col("rank") <= per_language).select("lang", "doc_id").distinct()
     at = F.pmod(F.xxhash64("doc_id", "lang"), F.greatest(F.length("text") - excerpt, F.lit(1))).cast("int") + 1
     some = docs.select("lang", "doc_id", F.substring("text", at, F.lit(excerpt)).alias("text"))
-    return [(r.lang, r.text) for r in some.join(F.broadcast(ids), ["lang", "doc_id"]).orderBy("lang", "doc_id", "text").collect()]
+    rows = some.join(F.broadcast(ids), ["lang", "doc_id"]).orderBy("lang", "doc_id", "text").collect()
+    return [(r.lang, r.text) for r in rows if r.text and r.text.strip()]
 
 
 def train(docs: DataFrame, per_language: int = 200, excerpt: int = 1000, steps: int = 240) -> tuple[list[str], ByteTagger]:
@@ -58,7 +61,10 @@ def train(docs: DataFrame, per_language: int = 200, excerpt: int = 1000, steps:
     It learns from a bounded sample: excerpts of ``excerpt`` characters from at
     most ``per_language`` documents of each language.
     """
-    sample = [(lang, text) for lang, text in _sample(docs, per_language, excerpt) if text.strip()]
+    return _learn(_sample(docs, per_language, excerpt), steps)
+
+
+def _learn(sample: list[tuple[str, str]], steps: int = 240) -> tuple[list[str], ByteTagger]:
     names = sorted({lang for lang, _ in sample})
     tagger = ByteTagger(max(1, len(names)))
     if len(names) > 1:
@@ -109,15 +115,45 @@ def identify(docs: DataFrame, learn_from: Column) -> DataFrame:
         _predictor(*model), "doc_id long, held_out boolean, lang_pred string, score double")
 
 
-def drop_unidentified(docs: DataFrame, least: float = 0.3) -> DataFrame:
-    """``docs`` without rows whose text has no language, or none with a mean probability of ``least``.
+def _triples(text: str) -> np.ndarray:
+    """Every three successive bytes of the words in lower case, as numbers below 2 ** 24."""
+    words = " ".join(["", *NO_LETTERS.split(text.lower()), ""])
+    data = np.frombuffer(words.encode("utf-8", "surrogatepass"), np.uint8).astype(np.int32)
+    return data[:-2] << 16 | data[1:-1] << 8 | data[2:]
 
-    The network learns from all rows that have a ``lang``.  All columns stay.
-    """
-    predict = _predictor(*train(docs))
 
-    @F.pandas_udf("double")
-    def certainty(texts: pd.Series) -> pd.Series:
-        return next(predict(iter([pd.DataFrame({"text": texts})])))["score"]
+def _seen(texts: list[str]) -> np.ndarray:
+    """By number of a triple: whether some text holds it."""
+    seen = np.zeros(1 << 24, bool)
+    for text in texts:
+        seen[_triples(text)] = True
+    return seen
 
-    return docs.where(certainty("text") >= least)
+
+def drop_unidentified(docs: DataFrame, least: float = 0.3, familiar: float = 0.9) -> DataFrame:
+    """``docs`` without rows whose text has no letters or is in none of the languages that ``lang`` names.
+
+    The network must choose between the languages it knows, and is often sure
+    of one for a text in another.  So a text also needs a share of ``familiar``
+    byte triples that occur in the texts learned from, or less if those have
+    less in common with each other.  The mean probability must be ``least``.
+    Where no row has a ``lang``, all texts with letters stay.  All columns stay.
+    """
+    sample = _sample(docs)
+    names, tagger = _learn(sample)
+    predict = _predictor(names, tagger)
+    texts = [text for _, text in sample]
+    halves = texts[::2], texts[1::2]
+    shares = [seen[_triples(t)].mean() for half, seen in zip(halves, map(_seen, halves[::-1])) for t in half]
+    enough = min(familiar, np.quantile(shares, 0.01)) if shares else 0
+    known = docs.sparkSession.sparkContext.broadcast(_seen(texts))
+
+    @F.pandas_udf("boolean")
+    def identified(texts: pd.Series) -> pd.Series:
+        texts = texts.fillna("")
+        if not names:
+            return texts.map(lambda t: any(map(str.isalpha, t))).astype(bool)
+        score = next(predict(iter([pd.DataFrame({"text": texts})])))["score"]
+        return (score >= least) & (texts.map(lambda t: known.value[_triples(t)].mean()) >= enough)
+
+    return docs.where(identified("text"))

@@ -1,6 +1,7 @@
 """The trained models: exact gradients, exact marginals and held-out accuracy."""
 
 import itertools
+import random
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -71,3 +72,17 @@ def test_quality_without_labels(documents, spark):
     docs = documents((1, None), (2, ""), (3, "a\n\nb"))
     labels = spark.createDataFrame([(1, 1)], "doc_id long, quality int")
     assert {r.score for r in line_quality.score_quality(docs, labels.where("false"), F.lit(True)).collect()} == {0.5}
+
+
+def test_texts_in_languages_that_were_not_learned_go(documents):
+    random_ = random.Random(7)
+    words = {"en": "the house of this man was very old and his children were playing in garden when rain began".split(),
+             "es": "la casa de este hombre era muy vieja y sus hijos jugaban en el jardín cuando empezó a llover".split()}
+    rows = [(k, " ".join(random_.choices(words[lang], k=40)), lang) for k, lang in enumerate(["en", "es"] * 30)]
+    clean = [(100 + k, " ".join(random_.choices(words[lang], k=40)), None) for k, lang in enumerate(["en", "es"] * 5)]
+    other = [(200, "Это совершенно обычный текст на русском языке", None), (201, "这是一个完全普通的中文文本", None),
+             (202, "Tämä on aivan tavallinen suomenkielinen teksti", None), (203, "12 + 30", None), (204, None, None)]
+    docs = documents(*rows, *clean, *other)
+    assert {r.doc_id for r in language_id.drop_unidentified(docs).collect()} == {r[0] for r in rows + clean}
+    unnamed = language_id.drop_unidentified(documents(*clean, *other))
+    assert {r.doc_id for r in unnamed.collect()} == {r[0] for r in clean} | {200, 201, 202}
