@@ -52,25 +52,29 @@ def _without(words: Column, place: Column) -> Column:
         F.concat(F.slice(words, F.lit(1), place - 1), F.slice(words, place + 1, F.size(words))))
 
 
-def _neighbours(lines: DataFrame, folder: str) -> DataFrame:
-    """Lines (``line`` long in their order, ``words``) that have an earlier line within one word edit.
+def _neighbours(lines: DataFrame, fuzzy_words: int, folder: str) -> DataFrame:
+    """Lines (``line`` long in their order, ``words``) of ``fuzzy_words`` words that have an earlier one within one edit.
+
+    A shorter line is only what a longer one becomes without a word, so it has no variants but itself.
 
     A variant's hash combines each remaining word with its new position, so one
     pass over a line's words gives all its variants, however long it is.
     """
     whole = Window.partitionBy("line")
     up_to = whole.orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    words = lines.select("line", F.posexplode("words").alias("at", "word")).select(
-        "line", (F.col("at") + 1).alias("place"),
+    long = F.size("words") >= fuzzy_words
+    words = lines.select("line", long.alias("long"), F.posexplode("words").alias("at", "word")).select(
+        "line", "long", (F.col("at") + 1).alias("place"),
         F.xxhash64("word", "at").alias("here"), F.xxhash64("word", F.col("at") - 1).alias("moved"))
     # Combined by exclusive or: the words before at their place, those after moved by one.
-    deleted = words.select("line", "place", F.bit_xor("here").over(whole).alias("full"), F.bit_xor("here").over(
+    deleted = words.select("line", "long", "place", F.bit_xor("here").over(whole).alias("full"), F.bit_xor("here").over(
         up_to).bitwiseXOR(F.col("here")).bitwiseXOR(F.bit_xor("moved").over(whole)).bitwiseXOR(
         F.bit_xor("moved").over(up_to)).alias("variant"))
     own = F.struct("place", "variant")
     uncut = F.struct(F.lit(0).alias("place"), F.col("full").alias("variant"))
     variants = materialize(deleted.select("line", F.inline(
-        F.when(F.col("place") == 1, F.array(own, uncut)).otherwise(F.array(own)))), f"{folder}/variants")
+        F.when(~F.col("long"), F.when(F.col("place") == 1, F.array(uncut)))
+        .when(F.col("place") == 1, F.array(own, uncut)).otherwise(F.array(own)))), f"{folder}/variants")
 
     # Lines meet with the word deleted at the same place, or one of them whole.
     earliest = variants.groupBy("variant", "place").agg(F.min("line").alias("first"), F.max("line").alias("last"))
@@ -85,7 +89,7 @@ def _neighbours(lines: DataFrame, folder: str) -> DataFrame:
            .select("line", "place", partner.alias("other")).where("other.first < line"))
     texts = lines.select(F.col("line").alias("first"), F.col("words").alias("other_words"))
     return (met.select("line", "place", F.col("other.first").alias("first"), F.col("other.place").alias("other_place"))
-            .join(lines, "line").join(texts, "first")
+            .join(lines.where(long), "line").join(texts, "first")
             .where(_without(F.col("words"), F.col("place")) == _without(F.col("other_words"), F.col("other_place")))
             .select("line").distinct())
 
@@ -96,7 +100,7 @@ def repeated_lines(docs: DataFrame, fuzzy_words: int = FUZZY_WORDS) -> DataFrame
     Returns ``row_key`` (hash of id and text) and ``line_no`` (from 0).  Lines
     are ordered by document id, then by place.  A line of at least
     ``fuzzy_words`` words also repeats an earlier one that differs by one word
-    inserted, deleted or replaced, even if that one is itself removed.  Blank
+    inserted, deleted or replaced, even if that one is itself removed or shorter.  Blank
     lines never repeat.  Null texts have no lines; rows repeated exactly count
     as one document.
     """
@@ -108,15 +112,16 @@ def repeated_lines(docs: DataFrame, fuzzy_words: int = FUZZY_WORDS) -> DataFrame
     n = F.size("words")
     lines = materialize(words.select(
         F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key", "line_no", F.xxhash64("words").alias("key"),
-        F.when(n >= fuzzy_words, _halves(F.col("words"), n)).alias("halves")), f"{folder}/lines")
+        (n >= fuzzy_words).alias("long"),
+        F.when(n >= fuzzy_words - 1, _halves(F.col("words"), n)).alias("halves")), f"{folder}/lines")
     firsts = materialize(lines.groupBy("key").agg(
-        F.min(F.struct(*ORDER, "halves")).alias("first"), F.count("*").alias("copies")), f"{folder}/firsts")
+        F.min(F.struct(*ORDER, "long", "halves")).alias("first"), F.count("*").alias("copies")), f"{folder}/firsts")
     place = F.struct(*ORDER)
     exact = (lines.select("key", *ORDER).join(firsts.where("copies > 1"), "key")
              .where(place > F.struct(*(F.col(f"first.{c}") for c in ORDER))).select("row_key", "line_no"))
 
-    halves = firsts.select("key", F.explode("first.halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half")
+    halves = firsts.select("key", "first.long", F.explode("first.halves").alias("half"))
+    shared = halves.groupBy("half").agg(F.count("*").alias("n"), F.max("long").alias("long")).where("n > 1 AND long").select("half")
     near = halves.join(shared, "half").select("key").distinct()
     # Written first, so that its size is known: while it is small, it goes to the texts and these stay where they are.
     wanted = materialize(firsts.join(near, "key").groupBy(F.col("first.row_key").alias("row_key"))
@@ -127,7 +132,7 @@ def repeated_lines(docs: DataFrame, fuzzy_words: int = FUZZY_WORDS) -> DataFrame
     # Numbered in their order: one number stands for the line in each of its variants.
     numbered = materialize(texts.orderBy(*ORDER).select(
         F.monotonically_increasing_id().alias("line"), "row_key", "line_no", "words"), f"{folder}/candidates")
-    fuzzy = _neighbours(numbered.select("line", "words"), folder).join(numbered, "line").select("row_key", "line_no")
+    fuzzy = _neighbours(numbered.select("line", "words"), fuzzy_words, folder).join(numbered, "line").select("row_key", "line_no")
     return materialize(exact.union(fuzzy).distinct(), f"{folder}/repeated")
 
 

@@ -87,7 +87,7 @@ def brute_lines(rows, fuzzy_words):
         kept = []
         for line in text.split("\n"):
             words = line.split()
-            again = any(words == s or (min(len(words), len(s)) >= fuzzy_words and one_edit(words, s)) for s in seen)
+            again = any(words == s or (len(words) >= fuzzy_words and one_edit(words, s)) for s in seen)
             seen += [words] * bool(words)
             kept += [line] * (not again or not words)
         out[doc_id] = "\n".join(kept)
@@ -110,6 +110,14 @@ def test_repeated_lines_match_brute_force(documents):
     assert got == brute_lines(rows, line_dedup.FUZZY_WORDS)
 
 
+def test_a_line_repeats_a_shorter_one_but_for_a_word(documents):
+    seven = "a b c d e f g".split()
+    longer = [" ".join([*seven[:k], "new", *seven[k:]]) for k in range(8)]
+    docs = documents((1, " ".join(seven)), *((k + 2, line) for k, line in enumerate(longer)), (20, "a b c d e f other"))
+    got = {r.doc_id: r.n_removed for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert got == {1: 0, 20: 0} | {k + 2: 1 for k in range(8)}
+
+
 def test_lines_of_odd_rows(documents):
     docs = documents((2, "a b\n\na b"), (1, None), (3, ""), (None, "x"), (4, "x"))
     got = {(r.doc_id, r.text, r.n_lines, r.n_removed) for r in line_dedup.drop_repeated_lines(docs).collect()}
