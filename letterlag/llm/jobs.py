@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from letterlag.llm import (decontaminate, language_id, line_dedup, line_quality, neighbours, ngram_join, secrets,
-                           token_counts, token_files)
+from letterlag.llm import (decontaminate, language_id, lexical_search, line_dedup, line_quality, neighbours,
+                           ngram_join, secrets, token_counts, token_files, toxicity)
 from letterlag.llm.mixture import Mixture
 from letterlag.session import run_folder
 
@@ -100,3 +100,14 @@ def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that an earlier one, or itself, has already."""
     return line_dedup.drop_repeated_lines(table(spark, data_dir, "documents"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that are nearest to each benchmark item by their words."""
+    return lexical_search.rank_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document and its toxic passages, learned from four fifths of the labelled ones."""
+    return toxicity.score_toxicity(
+        table(spark, data_dir, "documents"), table(spark, data_dir, "labels"), _fold(5) != 0)
