@@ -12,10 +12,9 @@ most one word per letter of the alphabet and one shorter word share a pair.
 from __future__ import annotations
 
 import math
-import re
-from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from os.path import commonprefix
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pandas as pd
@@ -33,59 +32,45 @@ SHARED = 7
 CUT, GAP, FIRST_GAP = 0, 1, 2
 
 
-def _counter(min_letters: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    # In Latin-1 a letter is one byte, and other characters become question marks.
-    word = re.compile(rb"[a-z\xc0-\xff]{%d,}" % min_letters)
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = Counter()
-            for text in batch["text"].dropna():
-                found.update(word.findall(text.encode("latin-1", "replace").lower()))
-            yield pd.DataFrame({"word": [w.decode("latin-1") for w in found], "n": list(found.values())}, dtype=object)
-
-    return count
-
-
 def count_words(docs: DataFrame, min_letters: int = MIN_LETTERS, min_count: int = MIN_COUNT) -> DataFrame:
     """Words of all texts of ``docs`` with their number of occurrences ``n``.
 
     A word is a longest run of the letters A to Z, a to z and U+00C0 to U+00FF,
     of which only A to Z are lower-cased.  Null texts have none.
     """
-    return docs.select("text").mapInPandas(_counter(min_letters), "word string, n long").groupBy("word").agg(
-        F.sum("n").alias("n")).where(F.col("n") >= min_count)
+    runs = F.regexp_extract_all("text", F.lit(f"[A-Za-z\u00C0-\u00FF]{{{min_letters},}}"), F.lit(0))
+    return (docs.select(F.explode(runs).alias("run"))
+            .groupBy(F.translate("run", ascii_uppercase, ascii_lowercase).alias("word"))
+            .agg(F.count("*").alias("n")).where(F.col("n") >= min_count))
 
 
-def _nodes(column: str, last_column: str) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Adds the nodes from the root to each word's end.
+class TrieNodes:
+    """Numbers the nodes of a trie whose words come sorted.
 
-        Words come sorted, and all that share their first letters in one task,
-        so a node is new exactly where a word parts from the one before.
-        """
-        count = (1 << 62) + (TaskContext.get().partitionId() << 40)
-        last, path = b"", [1]
-        for batch in batches:
-            paths = []
-            for word in batch[column]:
-                letters = word.encode("latin-1")
-                path = path[:len(commonprefix([last, letters])) + 1]
-                while len(path) <= min(SHARED, len(letters)):
-                    path.append(path[-1] << 8 | letters[len(path) - 1])
-                new = len(letters) + 1 - len(path)
-                path.extend(range(count, count + new))
-                count, last = count + new, letters
-                paths.append(path)
-            yield batch.assign(**{last_column: paths})
+    All words that share their first letters must come to the same task, so a
+    node is new exactly where a word parts from the one before.
+    """
+
+    def __init__(self):
+        self.next = (1 << 62) + (TaskContext.get().partitionId() << 40)
+        self.last, self.path = b"", [1]
 
-    return number
+    def to(self, word: str) -> list[int]:
+        """The nodes from the root to the word's end."""
+        letters = word.encode("latin-1")
+        path = self.path[:len(commonprefix([self.last, letters])) + 1]
+        while len(path) <= min(SHARED, len(letters)):
+            path.append(path[-1] << 8 | letters[len(path) - 1])
+        new = len(letters) + 1 - len(path)
+        path.extend(range(self.next, self.next + new))
+        self.next, self.last, self.path = self.next + new, letters, path
+        return path
 
 
-def _with_nodes(words: DataFrame, column: str, nodes: str) -> DataFrame:
-    schema = ", ".join(f"{name} {kind}" for name, kind in words.dtypes)
-    return words.repartition(F.left(column, F.lit(SHARED))).sortWithinPartitions(column).mapInPandas(
-        _nodes(column, nodes), f"{schema}, {nodes} array<long>")
+def _with_nodes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    nodes = TrieNodes()
+    for batch in batches:
+        yield batch.assign(nodes=[nodes.to(word) for word in batch["word"]])
 
 
 def _pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -94,16 +79,17 @@ def _pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     Of equal letters in a row, any may be missing for the same shorter word;
     only the first gap stands for it.
     """
+    nodes = TrieNodes()
     for batch in batches:
-        sizes = batch["word"].map(len).to_numpy()
+        rows = 2 * batch["word"].map(len).to_numpy() + 1
         ahead, behind, kind = [], [], []
-        for word, forth, back in zip(batch["word"], batch["forth"], batch["back"]):
-            letters, back = np.frombuffer(word.encode("latin-1"), np.uint8), back[::-1]
+        for word, forth in zip(batch["word"], batch["nodes"]):
+            letters, back = np.frombuffer(word.encode("latin-1"), np.uint8), nodes.to(word[::-1])[::-1]
             ahead += [forth[:-1], forth]
             behind += [back[1:], back]
             kind += [np.where(np.diff(letters, prepend=0) != 0, FIRST_GAP, GAP), np.full(len(forth), CUT)]
         if ahead:
-            yield pd.DataFrame({"word": np.repeat(batch["word"].to_numpy(), 2 * sizes + 1), "n": np.repeat(batch["n"].to_numpy(), 2 * sizes + 1),
+            yield pd.DataFrame({"word": np.repeat(batch["word"].to_numpy(), rows), "n": np.repeat(batch["n"].to_numpy(), rows),
                                 "ahead": np.concatenate(ahead), "behind": np.concatenate(behind), "kind": np.concatenate(kind)})
 
 
@@ -113,8 +99,10 @@ def near_words(words: DataFrame) -> DataFrame:
     Returns ``word``, ``n_near``, ``near`` and ``near_n``; ties go to the first
     word in the order of code points.
     """
-    numbered = _with_nodes(_with_nodes(words, "word", "forth").withColumn("drow", F.reverse("word")), "drow", "back")
-    pairs = numbered.drop("drow").mapInPandas(_pairs, "word string, n long, ahead long, behind long, kind int")
+    numbered = (words.repartition(F.left("word", F.lit(SHARED))).sortWithinPartitions("word")
+                .mapInPandas(_with_nodes, "word string, n long, nodes array<long>"))
+    pairs = (numbered.repartition(F.right("word", F.lit(SHARED))).sortWithinPartitions(F.reverse("word"))
+             .mapInPandas(_pairs, "word string, n long, ahead long, behind long, kind int"))
     # Most frequent first; a group has one word per letter and a shorter one at most.
     groups = pairs.groupBy("ahead", "behind").agg(
         F.sort_array(F.collect_list(F.struct((-F.col("n")).alias("minus_n"), "word", "kind"))).alias("group")).where(F.size("group") > 1)

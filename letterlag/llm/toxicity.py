@@ -52,8 +52,10 @@ class WordOdds:
     """Word scores and the distribution of the largest passage in clean texts."""
 
     def __init__(self, texts: list[str], toxic: np.ndarray):
-        words, bounds = word_hashes(texts)
-        text = np.repeat(np.arange(len(texts)), np.diff(bounds))
+        parts = [word_hashes(texts[part]) for part in groups(texts)]
+        words = np.concatenate([np.zeros(0, np.uint64), *(w for w, _ in parts)])
+        sizes = np.concatenate([np.zeros(0, np.int64), *(np.diff(bounds) for _, bounds in parts)])
+        text = np.repeat(np.arange(len(texts)), sizes)
         order = np.lexsort((words, text))
         by_text, text = words[order], text[order]
         first = np.ones(len(order), bool)  # a word counts once per text, however often it is repeated
@@ -67,7 +69,7 @@ class WordOdds:
             error = error + 1 / count
         self.scores = np.sign(odds) * np.maximum(np.abs(odds) - DOUBT * np.sqrt(error), 0) - COST
 
-        clean = self._score(words)[~np.repeat(toxic, np.diff(bounds))]
+        clean = self._score(words)[~np.repeat(toxic, sizes)]
         low, high = 0.05, 20.0
         while high - low > 1e-6:  # the rate at which a clean text's chance of a larger sum falls
             self.rate = (low + high) / 2

@@ -64,7 +64,9 @@ def one_letter_apart(a, b):
 def test_near_words_and_roots_match_brute_force(spark):
     random_ = random.Random(2)
     made = {"".join(random_.choices("abé", k=random_.randrange(7, 11))) for _ in range(250)} | {"a" * 3000, "a" * 3001, "ÿ" * 8}
-    counts = {w: random_.choice([2, 3, 20, 30, 400, 5000]) for w in made}
+    counts = {w: random_.choice([2, 3, 20, 30, 400, 5000]) for w in sorted(made)} | {"stepped": 5000}
+    counts |= {"steppedx": 300, "steppedxy": 30, "steppedxyz": 2}
+    made = counts.keys()
     found = spelling.spelling_variants(spark.createDataFrame(list(counts.items()), "word string, n long")).collect()
     near = defaultdict(list)
     for a, b in itertools.combinations(made, 2):
