@@ -1,10 +1,9 @@
-"""Period analysis: cohort, the gateway's deliveries for it, and the delay
-table, as one lazy plan.
+"""Period analysis: cohort, the gateway's deliveries for it, and the delay table.
 
 The cohort feeds both the delivery lookup (its stay numbers) and the delay
-table (its letters).  Both uses come from the same plan, so Spark computes
-the shared shuffles once within a job; callers that reuse the delay table
-across several reports may persist or materialize it.
+table (its letters), so it is written once and read from there: no table of
+the health record is read again.  Callers that reuse the delay table across
+several reports may materialize it too.
 """
 
 from __future__ import annotations
@@ -20,7 +19,7 @@ from letterlag.config import DEFAULT_RULES, Rules
 from letterlag.operators.deliveries import deliveries_for_stays, filter_deliveries
 from letterlag.operators.reconcile import letter_delays
 from letterlag.plans.cohort import cohort_by_period, cohort_by_stays, cohort_stay_numbers
-from letterlag.session import materialize
+from letterlag.session import materialize, run_folder
 from letterlag.sources.tables import HospitalTables
 
 # The two-year span of the sample extracts.
@@ -40,12 +39,22 @@ def deliveries_for_cohort(t: HospitalTables, cohort: DataFrame,
     return deliveries_for_stays(t.deliveries, cohort_stay_numbers(cohort), rules)
 
 
-def stay_list_analysis(t: HospitalTables, stay_numbers: DataFrame, folder: str,
-                       rules: Rules = DEFAULT_RULES) -> PeriodAnalysis:
+def of_specialties(cohort: DataFrame, specialties: Sequence[str]) -> DataFrame:
+    """Cohort rows with one of the ``specialties``; none given means all."""
+    return cohort.where(F.col("specialty").isin(*specialties)) if specialties else cohort
+
+
+def stay_list_analysis(t: HospitalTables, stay_numbers: DataFrame, folder: str, rules: Rules = DEFAULT_RULES,
+                       specialties: Sequence[str] = (), statuses: Sequence[str] = (),
+                       channels: Sequence[str] = ()) -> PeriodAnalysis:
     """Cohort, deliveries and delay table of listed stay numbers (column
-    ``stay_no``), whatever their dates; each is written under ``folder`` once."""
-    cohort = materialize(cohort_by_stays(t, stay_numbers, rules), f"{folder}/cohort")
-    deliveries = materialize(deliveries_for_stays(t.deliveries, stay_numbers, rules), f"{folder}/deliveries")
+    ``stay_no``), whatever their dates; each is written under ``folder`` once.
+
+    The specialties narrow the letters, the other two filters the deliveries.
+    """
+    cohort = materialize(of_specialties(cohort_by_stays(t, stay_numbers, rules), specialties), f"{folder}/cohort")
+    deliveries = materialize(filter_deliveries(deliveries_for_stays(t.deliveries, stay_numbers, rules), statuses, channels),
+                             f"{folder}/deliveries")
     return PeriodAnalysis(cohort, deliveries, materialize(letter_delays(cohort, deliveries, rules), f"{folder}/delays"))
 
 
@@ -58,8 +67,7 @@ def period_analysis(t: HospitalTables, start: dt.date | str = DEFAULT_START,
     A specialty filter narrows the cohort before the delivery lookup, so the
     lookup narrows too; status and channel filters apply to the deliveries.
     """
-    cohort = cohort_by_period(t, start, end, rules)
-    if specialties:
-        cohort = cohort.where(F.col("specialty").isin(*specialties))
+    cohort = materialize(of_specialties(cohort_by_period(t, start, end, rules), specialties),
+                         f"{run_folder(t.spark, 'period_analysis')}/cohort")
     deliveries = filter_deliveries(deliveries_for_cohort(t, cohort, rules), statuses, channels)
     return PeriodAnalysis(cohort, deliveries, letter_delays(cohort, deliveries, rules))

@@ -6,6 +6,8 @@ constant beside it states the same result in plain SQL, for DuckDB.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from letterlag.plans.cohort import cohort_by_period, letters_in_scope, raw_cohor
 from letterlag.plans.cohort_sql import LEGACY_COHORT_CTE, PERIOD_COHORT_CTE
 from letterlag.plans.delays_sql import DELAY_COLUMNS_SQL, delays_steps
 from letterlag.plans.reports_sql import PRESENCE_CTE
+from letterlag.plans.suite import HISTOGRAM_BINS
 from letterlag.session import materialize, run_folder
 from letterlag.sources.tables import HospitalTables
 
@@ -88,6 +91,76 @@ FROM lists l LEFT JOIN (SELECT n.list_id, x.* FROM numbers n JOIN letter_delays
 GROUP BY l.list_id"""
 
 
+# The filters of the profile, as a user would choose them.
+PROFILE_SPECIALTIES = ("CARDIOLOGY", "NEUROLOGY")
+PROFILE_STATUSES = ("Réussite", "Échec")
+PROFILE_CHANNELS = ("MAIL", "PAPIER")
+
+
+def profile_figures(cohort: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The headline figures and counts of letters and deliveries, one per row, to show on one page."""
+    def single(rows: DataFrame, names: dict[str, str]) -> DataFrame:
+        return rows.select(F.inline(F.array(*[F.struct(
+            F.lit(name).alias("figure"), F.lit("").alias("label"), F.lit("").alias("channel"), F.col(c).cast("double").alias("value"))
+            for c, name in names.items()])))
+
+    def counts(name: str, rows: DataFrame, label: str, channel: str | None = None) -> DataFrame:
+        return rows.select(F.lit(name).alias("figure"), F.col(label).alias("label"),
+                           (F.col(channel) if channel else F.lit("")).alias("channel"), F.col("n").cast("double").alias("value"))
+
+    parts = [
+        single(I.letter_kpis(cohort), {c: c for c in ("stays", "patients", "mean_validation_delay")}),
+        single(I.delivery_kpis(deliveries), {"rows": "deliveries", "stays": "delivered_stays", "success_pct": "success_pct"}),
+        single(I.stay_coverage(deliveries, cohort), {"coverage_pct": "coverage_pct"}),
+        counts("letters_by_specialty", I.letters_by_specialty(cohort), "specialty"),
+        counts("letters_by_month", I.letters_by_month(cohort), "month"),
+        counts("deliveries_by_channel", I.deliveries_by_channel(deliveries), "channel"),
+        counts("deliveries_by_status", I.deliveries_by_status(deliveries), "status"),
+        counts("deliveries_by_role", I.deliveries_by_role(deliveries), "recipient_role"),
+        counts("channel_by_specialty", I.channel_by_specialty(deliveries, cohort), "specialty", "channel"),
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def stay_list_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Letter and delivery figures of the uploaded stay numbers, under a choice of specialties, statuses and channels.
+
+    The delay table and the histograms of validation delay and nights are written beside it.
+    """
+    t, folder = HospitalTables(spark, data_dir), run_folder(spark, "stay_list_profile")
+    requested = materialize(requested_stays(t.stay_requests), f"{folder}/requested")
+    analysis = stay_list_analysis(t, requested, folder, specialties=PROFILE_SPECIALTIES, statuses=PROFILE_STATUSES,
+                                  channels=PROFILE_CHANNELS)
+    values = analysis.cohort.select("validation_delay", "nights").unpivot(
+        [], ["validation_delay", "nights"], "measure", "value")
+    I.histogram(values, HISTOGRAM_BINS).write.parquet(f"{folder}/histograms")
+    return profile_figures(analysis.cohort, analysis.deliveries)
+
+
+STAY_LIST_PROFILE_SQL = f"""WITH {_REQUESTED_DELAYS_CTE},
+chosen AS (SELECT * FROM period_cohort WHERE stay_no <> 0 AND specialty IN ('CARDIOLOGY', 'NEUROLOGY')),
+sends AS (
+  SELECT * FROM deliveries
+  WHERE document_type = 'Lettre de liaison' AND stay_no IN (SELECT stay_no FROM requested)
+    AND status IN ('Réussite', 'Échec') AND channel IN ('MAIL', 'PAPIER')
+)
+SELECT 'stays' AS figure, '' AS label, '' AS channel, count(DISTINCT stay_no)::DOUBLE AS value FROM chosen
+UNION ALL SELECT 'patients', '', '', count(DISTINCT patient_no) FROM chosen
+UNION ALL SELECT 'mean_validation_delay', '', '', avg(validation_delay) FROM chosen
+UNION ALL SELECT 'deliveries', '', '', count(*) FROM sends
+UNION ALL SELECT 'delivered_stays', '', '', count(DISTINCT stay_no) FROM sends
+UNION ALL SELECT 'success_pct', '', '', round_even(100.0::DOUBLE * count(*) FILTER (WHERE status = 'Réussite') / nullif(count(*), 0), 1) FROM sends
+UNION ALL SELECT 'coverage_pct', '', '', round_even(100.0::DOUBLE * (SELECT count(DISTINCT stay_no) FROM sends)
+                                                  / nullif(count(DISTINCT stay_no), 0), 1) FROM chosen
+UNION ALL SELECT 'letters_by_specialty', specialty, '', count(*) FROM chosen GROUP BY specialty
+UNION ALL SELECT 'letters_by_month', month, '', count(*) FROM chosen GROUP BY month
+UNION ALL SELECT 'deliveries_by_channel', channel, '', count(*) FROM sends GROUP BY channel
+UNION ALL SELECT 'deliveries_by_status', status, '', count(*) FROM sends GROUP BY status
+UNION ALL SELECT 'deliveries_by_role', recipient_role, '', count(*) FROM sends WHERE recipient_role IS NOT NULL GROUP BY recipient_role
+UNION ALL SELECT 'channel_by_specialty', c.specialty, d.channel, count(*)
+          FROM chosen c JOIN sends d ON d.stay_no = c.stay_no GROUP BY c.specialty, d.channel"""
+
+
 def undelivered_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The period's validated letters that nobody was sent successfully, so that staff can send them."""
     t = HospitalTables(spark, data_dir)

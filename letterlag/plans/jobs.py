@@ -481,7 +481,7 @@ def same_day_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def delay_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Equal-width histograms of the five delay measures."""
     pa = period_analysis(_t(spark, data_dir))
-    return suite.delay_histogram(pa.cohort, pa.delays)
+    return suite.delay_histogram(pa.cohort, materialize(pa.delays, run_folder(spark, "delay_histogram")))
 
 
 def approx_send_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -592,6 +592,13 @@ def write_clean_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.read_clean_csv(spark, folder, letters.columns).select(*DELIVERY_COLUMNS)
 
 
+def write_cohort_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The period's letter cohort exported as clean CSV with all its fields, read back as text."""
+    folder = run_folder(spark, "cohort_csv")
+    R.write_clean_csv(R.cohort_export(period_analysis(_t(spark, data_dir)).cohort), folder)
+    return R.read_clean_csv(spark, folder, PR.COHORT_COLUMNS).na.fill("")
+
+
 def write_analysis_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delay table exported with validation weekday, read back as text."""
     folder = run_folder(spark, "analysis_csv")

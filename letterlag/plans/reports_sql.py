@@ -434,3 +434,18 @@ GROUP BY recipient_role"""
 DELIVERY_CHANNEL_TREND_SQL = f"""WITH {DELAYS_CTE}
 SELECT CAST(date_trunc('month', sent_on) AS DATE) AS month, channel, status, count(*) AS n
 FROM period_deliveries GROUP BY 1, 2, 3"""
+
+
+def _exported(column: str) -> str:
+    if column == "ehr_sent_on":
+        text = f"strftime({column}, '%d/%m/%Y')"
+    elif column.endswith("_at"):
+        text = (f"strftime({column}, '%Y-%m-%dT%H:%M:%S') || "
+                f"CASE WHEN epoch_us({column}) % 1000000 = 0 THEN '' ELSE strftime({column}, '.%f') END")
+    else:
+        text = f"replace(CAST({column} AS VARCHAR), chr(13), '')"
+    return f"coalesce({text}, '') AS {column}"
+
+
+WRITE_COHORT_CSV_SQL = "WITH " + PERIOD_COHORT_CTE + f"""
+SELECT {", ".join(_exported(c.strip()) for c in COHORT_COLUMNS_SQL.split(","))} FROM period_cohort"""

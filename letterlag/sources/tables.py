@@ -9,7 +9,7 @@ format; any Spark source that yields these columns (JDBC with
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -203,3 +203,7 @@ class HospitalTables:
                 df = F.broadcast(df)
             self._cache[name] = df
         return self._cache[name]
+
+    def with_tables(self, **tables: DataFrame) -> HospitalTables:
+        """The same extract with other rows for some of its tables."""
+        return replace(self, _cache=self._cache | tables)

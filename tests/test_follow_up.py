@@ -6,7 +6,7 @@ from letterlag.plans import cohort_sql, follow_up, jobs
 from oracle import assert_same, duck
 
 REPORTS = ("letter_delays_for_stays", "stay_list_reports", "undelivered_letters", "misaddressed_deliveries",
-           "letter_exclusions")
+           "letter_exclusions", "stay_list_profile")
 
 
 @pytest.mark.parametrize("name", REPORTS)
