@@ -29,7 +29,8 @@ from tokenizers import Tokenizer
 from letterlag.llm.token_counts import byte_signs
 from letterlag.llm.words import groups
 
-CACHED_WORDS = 250_000
+CHARS_AT_ONCE = 2_000_000
+WORDS_AT_ONCE = 1000
 WRITE_OPTIONS = {
     "parquet.writer.version": "PARQUET_2_0",  # delta encoding where there is no dictionary
     "parquet.enable.dictionary": "true",
@@ -49,38 +50,35 @@ def _encoder(path: str) -> Callable[[Sequence[str]], list[np.ndarray]]:
 
     A byte-level pre-tokenizer always begins a piece at a space between visible
     characters, so what stands between such spaces encodes alone as it does
-    within the text.  Texts with other spaces are encoded whole.
+    within the text.  The different words are therefore encoded as one text;
+    each begins at a token that begins with a space.  Texts with other spaces
+    are encoded whole.  Nothing is kept between calls but the vocabulary.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-    merge, space = tokenizer.model.tokenize, byte_signs()[ord(" ")]
-    known: dict[str, bytes] = {}
+    vocabulary, space = tokenizer.get_vocab(), byte_signs()[ord(" ")]
+    begins = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+    begins[[n for token, n in vocabulary.items() if token.startswith(space)]] = True
+    del vocabulary
 
     def whole(texts: list[str]) -> list[bytes]:
         return [array("i", e.ids).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    stops = dict(zip(".,", whole([".", ","])))
-
-    def learn(words: set[str]) -> None:
-        """A full stop or comma after a letter is a piece of its own, so such words are learned without it."""
-        ended = {w for w in words if w[-1:] in stops and w[-2:-1].isalpha()}
-        new = [w for w in (words - ended) | ({w[:-1] for w in ended} - known.keys()) if w and not w[0].isspace()]
-        letters = [w for w in new if w.isascii() and w.isalpha()]  # one piece for certain: straight to the model
-        known.update((w, array("i", [t.id for t in merge(space + w)]).tobytes()) for w in letters)
-        new = [w for w in new if w not in known]
-        known.update(zip(new, whole([" " + w for w in new])))
-        known.update((w, known[w[:-1]] + stops[w[-1]]) for w in ended if w[:-1] in known)
+    def split(words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Each word with its ids."""
+        for k in range(0, len(words), WORDS_AT_ONCE):
+            some = words[k:k + WORDS_AT_ONCE]
+            ids = whole([" " + " ".join(some)])[0]
+            first = (np.flatnonzero(begins[np.frombuffer(ids, np.int32)]) * 4).tolist()
+            if len(first) == len(some):
+                yield from zip(some, map(ids.__getitem__, map(slice, first, [*first[1:], len(ids)])))
+            else:  # a token of this vocabulary has a space within
+                yield from zip(some, whole([" " + w for w in some]))
 
     def encode(texts: Sequence[str]) -> list[np.ndarray]:
         parts = [text.split(" ") for text in texts]
         firsts = whole([p.pop(0) for p in parts])
-        words = set().union(*parts)
-        if len(known) > CACHED_WORDS:  # the frequent words are among those of any group
-            still = {w: known[w] for w in words & known.keys()}
-            known.clear()
-            known.update(still)
-        learn(words - known.keys())
+        known = dict(split([w for w in set().union(*parts) if w and not w[0].isspace()]))
         out = []
         for text, first, words in zip(texts, firsts, parts):
             try:
@@ -99,7 +97,7 @@ def _encode(tokenizer: str, end_id: int) -> Callable[[Iterator[pd.DataFrame]], I
         file_no, start = TaskContext.get().partitionId(), 0
         for batch in batches:
             texts = batch["text"].tolist()
-            for part in groups(texts):
+            for part in groups(texts, CHARS_AT_ONCE):
                 ids = [np.append(x, np.int32(end_id)) for x in _encoder(tokenizer)(texts[part])]
                 sizes = np.array([len(x) for x in ids])
                 ends = start + np.cumsum(sizes)

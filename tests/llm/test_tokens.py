@@ -6,13 +6,14 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from letterlag.llm import neighbours, token_counts, token_files
 
-TEXTS = ["", None, "  a  b \n c\t d   e", "x's 's '' s don't", "\n\n  hi  there \x1c z  ", "a <|endoftext|> b", "one. two, 3.4,", " 　x y",
+TEXTS = ["", None, "  a  b \n c\t d   e", "x's 's '' s don't", "\n\n  hi  there \x1c z  ", "a <|endoftext|> b", "x<|endoftext|>y <|endoftext|> <|endoftext|>", "one. two, 3.4,", " 　x y",
          "é ü 你好, ok.\r\n q", " ", "word " * 20_000]
 
 
@@ -23,7 +24,6 @@ def vocabulary():
 
 def test_token_files_hold_what_the_tokenizer_gives(documents, spark, vocabulary, tmp_path):
     plain = Tokenizer.from_file(vocabulary)
-    plain.encode_special_tokens = True
     rows = list(enumerate(TEXTS))
     random.Random(0).shuffle(rows)
     path = str(tmp_path / "tokens")
@@ -39,6 +39,16 @@ def test_token_files_hold_what_the_tokenizer_gives(documents, spark, vocabulary,
             assert r.crc == zlib.crc32(np.array(r.ids, "<u4").tobytes())
 
 
+def test_token_files_can_be_read_in_parts(documents, spark, vocabulary, tmp_path):
+    path = tmp_path / "tokens"
+    token_files.write_tokens(documents(*((k, f"word {k} " * 50) for k in range(5000))).coalesce(1), str(path), vocabulary)
+    for file in path.glob("*.parquet"):
+        groups = pq.ParquetFile(file).metadata.row_group(0)
+        columns = {groups.column(k).path_in_schema.split(".")[0]: groups.column(k) for k in range(groups.num_columns)}
+        assert "RLE_DICTIONARY" in columns["ids"].encodings and "DELTA_BINARY_PACKED" in columns["doc_id"].encodings
+        assert all(c.has_column_index and c.has_offset_index for c in columns.values())
+
+
 def test_pieces_equal_greedy_longest_match(documents):
     random_ = random.Random(4)
     pieces = {"".join(random_.choices("abc", k=random_.randrange(1, 7))).encode() for _ in range(60)}
