@@ -32,7 +32,7 @@ def letters_without_send(cohort: DataFrame, letters: DataFrame, deliveries: Data
         _any(F.col("send_status") == SEND_STATUS_LABELS[4]).alias("sent"),
         _any(F.col("send_status") == SEND_STATUS_LABELS[3]).alias("failed"),
         F.max("ehr_sent_on").alias("last"))
-    by_stay = (filter_letter_deliveries(deliveries, rules).groupBy(F.col("stay_no").alias("matched_stay_no"))
+    by_stay = (filter_letter_deliveries(deliveries, rules).where(F.col("stay_no") > 0).groupBy(F.col("stay_no").alias("matched_stay_no"))
                .agg(_any(F.col("status") == rules.success_status).alias("gw_sent"),
                     _any(F.col("status") == rules.failed_status).alias("gw_failed"),
                     F.max("sent_on").alias("gw_last")))

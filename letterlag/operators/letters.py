@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from letterlag.config import DEFAULT_RULES, Rules
 from letterlag.functions.text import decode_send_status, ehr_equals
-from letterlag.operators.sizing import bounded_broadcast
+from letterlag.operators.sizing import bounded_broadcast, left_join_spread
 
 # Folder links joined with their centres: two organisation lookups, small.
 LOOKUP_JOIN_MAX_ROWS = 200_000
@@ -52,7 +52,7 @@ def outbox_send_status(letters: DataFrame, outbox: DataFrame) -> DataFrame:
     """Each letter with every outbox recipient entry of its document (or one
     row of nulls), the send day and the decoded send status."""
     entries = outbox.select("document_id", "entry_id", "sent_at", "status_id")
-    return (letters.join(entries, "document_id", "left")
+    return (left_join_spread(letters, entries, "document_id", ["letter_id"])
             .withColumn("ehr_sent_on", F.to_date("sent_at"))
             .withColumn("send_status", decode_send_status("status_id")))
 

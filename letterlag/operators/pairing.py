@@ -20,6 +20,7 @@ from letterlag.config import DEFAULT_RULES, Rules
 from letterlag.functions.dates import day_delay, days_after_midnight, month_name
 from letterlag.functions.text import decode_send_status, ehr_key, ehr_same
 from letterlag.operators.letters import classify_specialty
+from letterlag.operators.sizing import left_join_spread
 
 # Width, in days, of the time buckets used to match letters to stays.
 MATCH_BUCKET_DAYS = 16
@@ -125,7 +126,7 @@ def cohort_rows(pairs: DataFrame, outbox: DataFrame, matched: bool,
     cohort record; distinct rows unless the caller deduplicates later."""
     kept = pairs.where(pair_rules(rules))
     entries = outbox.select("document_id", "sent_at", "status_id")
-    rows = kept.join(entries, "document_id", "left")
+    rows = left_join_spread(kept, entries, "document_id", ["letter_id"])
     if matched:
         stay_no = F.col("stay_no") if rules.corrected else F.lit(0).cast("long")
         centre = F.col("centre_short")

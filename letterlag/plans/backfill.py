@@ -5,15 +5,17 @@ backfill
 
 1. writes the plan once: every cohort stay number tagged with the window of
    its discharge day;
-2. fetches the deliveries of pending windows, a batch of windows per Spark
-   job, into a table partitioned by ``window_no`` (dynamic partition
-   overwrite, so re-running a window replaces it instead of duplicating it);
-3. appends the finished windows to a ledger after each batch commits;
-4. deduplicates the union of all windows, one row per document.
+2. writes the plan's deliveries once, in a single scan of the log;
+3. fetches pending windows from them, a batch of windows per Spark job, into a
+   table partitioned by ``window_no`` (dynamic partition overwrite, so
+   re-running a window replaces it instead of duplicating it);
+4. appends the finished windows to a ledger after each batch commits;
+5. deduplicates the union of all windows, one row per document.
 
 Stopping anywhere and running again with the same folder skips the windows
-in the ledger and gives the same final rows.  The plan has its own entry in
-the ledger, so one that a crash left half-written is written again.
+in the ledger and gives the same final rows.  The plan and its deliveries have
+their own entries in the ledger, so what a crash left half-written is written
+again.
 """
 
 from __future__ import annotations
@@ -32,8 +34,8 @@ from letterlag.sources.tables import DELIVERY_COLUMNS, SCHEMAS, HospitalTables
 
 LEDGER_SCHEMA = "window_no int"
 PLAN_SCHEMA = "window_no int, stay_no long"
-#: The ledger's entry for the written plan; windows count from 1.
-PLAN_WRITTEN = -1
+#: The ledger's entries for the written plan and its deliveries; windows count from 0.
+PLAN_WRITTEN, DELIVERIES_WRITTEN = -1, -2
 #: Tasks that share the rows of one window when a batch is written.
 WRITERS_PER_WINDOW = 4
 
@@ -47,12 +49,16 @@ def _ledger(spark: SparkSession, folder: str) -> DataFrame | None:
     return read_if_present(spark, f"{folder}/ledger", LEDGER_SCHEMA)
 
 
+def _pending(spark: SparkSession, folder: str, entry: int) -> bool:
+    ledger = _ledger(spark, folder)
+    return ledger is None or ledger.where(F.col("window_no") == entry).isEmpty()
+
+
 def plan_windows(t: HospitalTables, start: dt.date, end: dt.date, folder: str,
                  rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The (window_no, stay_no) plan, written once per folder."""
     path = f"{folder}/plan"
-    ledger = _ledger(t.spark, folder)
-    if ledger is None or ledger.where(F.col("window_no") == PLAN_WRITTEN).isEmpty():
+    if _pending(t.spark, folder, PLAN_WRITTEN):
         # The cohort's own period ends at midnight after the last window day.
         cohort = cohort_by_period(t, start, end + dt.timedelta(days=1), rules)
         stays = (cohort.where(F.col("stay_no") > 0)
@@ -66,7 +72,18 @@ def plan_windows(t: HospitalTables, start: dt.date, end: dt.date, folder: str,
 def completed_windows(spark: SparkSession, folder: str) -> DataFrame | None:
     """The finished windows of a backfill, None before it began."""
     ledger = _ledger(spark, folder)
-    return None if ledger is None else ledger.where(F.col("window_no") != PLAN_WRITTEN)
+    return None if ledger is None else ledger.where(F.col("window_no") >= 0)
+
+
+def plan_deliveries(t: HospitalTables, plan: DataFrame, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The letter deliveries of the planned stays with their window, written once per folder."""
+    path = f"{folder}/deliveries"
+    if _pending(t.spark, folder, DELIVERIES_WRITTEN):
+        # The plan holds positive stay numbers only; other numbers never reach the join.
+        letters = filter_letter_deliveries(t.deliveries, rules).where(F.col("stay_no") > 0)
+        letters.select(*DELIVERY_COLUMNS).join(plan, "stay_no").write.mode("overwrite").parquet(path)
+        _record(t.spark, folder, [DELIVERIES_WRITTEN])
+    return t.spark.read.parquet(path)
 
 
 def run_backfill(t: HospitalTables, start: dt.date, end: dt.date, folder: str,
@@ -74,9 +91,8 @@ def run_backfill(t: HospitalTables, start: dt.date, end: dt.date, folder: str,
                  stop_after_jobs: int | None = None) -> DataFrame | None:
     """Fetch all pending windows and return the deduplicated deliveries.
 
-    Each job scans the delivery log once, so by default all pending windows
-    go in one job; a smaller ``windows_per_job`` gives finer restart points
-    at the cost of one scan per job.  ``stop_after_jobs`` ends the run early
+    By default all pending windows go in one job; a smaller ``windows_per_job``
+    gives finer restart points.  ``stop_after_jobs`` ends the run early
     (returning None), as an interruption would; running again resumes from
     the ledger.
     """
@@ -86,17 +102,14 @@ def run_backfill(t: HospitalTables, start: dt.date, end: dt.date, folder: str,
     all_windows = [r.window_no for r in period_windows(spark, start, end).collect()]
     done = {r.window_no for r in completed_windows(spark, folder).distinct().collect()}
     pending = [w for w in all_windows if w not in done]
-    # The plan holds positive stay numbers only; other numbers never reach the join.
-    letters = (filter_letter_deliveries(t.deliveries, rules).where(F.col("stay_no") > 0)
-               .select(*DELIVERY_COLUMNS))
+    letters = plan_deliveries(t, plan, folder, rules)
     jobs = 0
     step = windows_per_job or max(len(pending), 1)
     for i in range(0, len(pending), step):
         if stop_after_jobs is not None and jobs >= stop_after_jobs:
             return None
         batch = pending[i:i + step]
-        stays = plan.where(F.col("window_no").isin(batch))
-        rows = letters.join(stays, "stay_no").select(*DELIVERY_COLUMNS, "window_no")
+        rows = letters.where(F.col("window_no").isin(batch)).select(*DELIVERY_COLUMNS, "window_no")
         # A few tasks per window, so that a window has few files whatever the join's partitions.
         (rows.repartition("window_no", F.pmod(F.hash("stay_no"), F.lit(WRITERS_PER_WINDOW)))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -360,9 +360,11 @@ def approx_stays_per_channel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chunked_delivery_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Letter deliveries of the period's cohort fetched window by window, then
-    one row per document; called again after a stop, it goes on where it was."""
-    with resumable_run(spark, "chunked_delivery_backfill", data_dir, WINDOW_PERIOD) as folder:
-        return backfill.run_backfill(_t(spark, data_dir), *WINDOW_PERIOD, folder, windows_per_job=WINDOWS_PER_JOB)
+    one row per document; called again after a stop, it goes on where it was,
+    unless the tables have other files by then."""
+    t = _t(spark, data_dir)
+    with resumable_run(spark, "chunked_delivery_backfill", data_dir, WINDOW_PERIOD, t.files()) as folder:
+        return backfill.run_backfill(t, *WINDOW_PERIOD, folder, windows_per_job=WINDOWS_PER_JOB)
 
 
 # --- cohort figures ----------------------------------------------------------

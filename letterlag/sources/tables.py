@@ -167,12 +167,12 @@ def load_deliveries(raw: DataFrame, folder: str) -> DataFrame:
                        F.lit(False).alias("valid"), "reasons"))
 
 
-# Size checks already made, per application and lookup path.
-_CHECKED_LOOKUPS: dict[tuple[str, str], bool] = {}
+# Size checks already made, per application, lookup path and its files.
+_CHECKED_LOOKUPS: dict[tuple[str, str, int], bool] = {}
 
 
 def _small_lookup(spark: SparkSession, path: str, df: DataFrame) -> bool:
-    key = (spark.sparkContext.applicationId, path)
+    key = (spark.sparkContext.applicationId, path, hash(tuple(df.inputFiles())))
     if key not in _CHECKED_LOOKUPS:
         _CHECKED_LOOKUPS[key] = df.limit(LOOKUP_MAX_ROWS + 1).count() <= LOOKUP_MAX_ROWS
     return _CHECKED_LOOKUPS[key]
@@ -204,6 +204,10 @@ class HospitalTables:
             self._cache[name] = df
         return self._cache[name]
 
+    def files(self) -> list[str]:
+        """The files of all tables, which tell one state of the extract from another."""
+        return sorted(file for name in SCHEMAS for file in getattr(self, name).inputFiles())
+
     def with_tables(self, **tables: DataFrame) -> HospitalTables:
         """The same extract with other rows for some of its tables."""
         return replace(self, _cache=self._cache | tables)

@@ -3,9 +3,11 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from letterlag.operators.deliveries import dedupe_deliveries, filter_letter_deliveries
+from letterlag.plans import backfill, jobs
 from letterlag.plans.analysis import period_analysis
 from letterlag.plans.backfill import completed_windows, run_backfill
 from letterlag.sources.tables import DELIVERY_COLUMNS, HospitalTables, SCHEMAS
@@ -91,3 +93,40 @@ def test_streams_read_tables_of_several_files(spark, sf_small, tmp_path):
     one = run_daily_status_stream(spark, sf_small, str(tmp_path / "one"))
     several = run_daily_status_stream(spark, str(tmp_path), str(tmp_path / "several"))
     assert one.exceptAll(several).count() == several.exceptAll(one).count() == 0 < one.count()
+
+
+def test_a_stopped_backfill_goes_on_and_new_files_start_another(spark, sf_small, tmp_path, monkeypatch):
+    folder = str(tmp_path / "tables")
+    os.makedirs(folder)
+    for name in SCHEMAS.keys() - {"deliveries"}:
+        os.symlink(os.path.join(sf_small, f"{name}.parquet"), f"{folder}/{name}.parquet")
+    log = spark.read.parquet(os.path.join(sf_small, "deliveries.parquet"))
+    log.write.parquet(f"{folder}/deliveries.parquet")
+    run, folders = backfill.run_backfill, []
+
+    def stop(t, start, end, into, **options):
+        folders.append(into)
+        run(t, start, end, into, **options, stop_after_jobs=1)
+        raise InterruptedError
+
+    def go_on(t, start, end, into, **options):
+        folders.append(into)
+        return run(t, start, end, into, **options)
+
+    def call(how):
+        monkeypatch.setattr(backfill, "run_backfill", how)
+        return jobs.chunked_delivery_backfill(spark, folder)
+
+    with pytest.raises(InterruptedError):
+        call(stop)
+    before = rows_of_spark(call(go_on))
+    with pytest.raises(InterruptedError):
+        call(stop)
+    known = call(run).where("document_id IS NOT NULL").first()
+    with pytest.raises(InterruptedError):
+        call(stop)
+    new = log.where((F.col("document_id") == known.document_id) & (F.col("stay_no") == known.stay_no)).limit(1)
+    new.withColumn("document_id", F.lit("GW-new")).write.mode("append").parquet(f"{folder}/deliveries.parquet")
+    after = rows_of_spark(call(go_on))
+    assert folders[0] == folders[1] and folders[-1] != folders[-2]
+    assert [r[0] for r in after - before] == ["GW-new"] and not before - after
