@@ -10,10 +10,10 @@ per kept line: ``source_file``, 1-based ``line_no`` and ``stay_no``.
   and is reported by :func:`unusable_lists`.  Values are trimmed and kept
   when all digits; repeats are kept.
 
-Text files are read by Spark's line reader, so a large file is split across
-tasks; line numbers come from per-split line counts.  A CSV value may hold line
-feeds, and a workbook is a zip archive, so these are decoded file by file with
-the standard library; a file must fit a task's memory.
+Text and CSV files are read by Spark's line reader, so a large file is split
+across tasks; line numbers come from per-split line counts.  CSV files with
+quoted line feeds and workbooks, which are zip archives, are decoded file by
+file with the standard library; such a file must fit a task's memory.
 """
 
 from __future__ import annotations
@@ -41,11 +41,14 @@ MAX_SPLITS = 1_000_000
 STAY_HEADERS = ("num_venue", "num_séjour", "numéro_séjour", "numéro de séjour", "numero_sejour",
                 "numero sejour", "sejour", "séjour", "venue")
 
+# A quoted CSV value that begins and ends on its line and holds no quote.
+CLOSED_VALUE = r'(^|,)"[^"]*"(?=,|\r?$)'
+
 # Rows of a file that are handed to Spark at once.
 ROWS_AT_ONCE = 10_000
 
 
-def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+def _numbered_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Lines of every file with their 1-based line number within the file.
 
     The line reader splits only on LF, so a CR stays in the value and is
@@ -81,7 +84,7 @@ def read_stay_ids_text(spark: SparkSession, path: str) -> DataFrame:
 def _decode_csv(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     csv.field_size_limit(1 << 30)
     for batch in batches:
-        for path, content in zip(batch["path"], batch["content"]):
+        for path, content in zip(batch["source_file"], batch["content"]):
             text = bytes(content).decode("utf-8-sig", "replace")
             # A carriage return on its own is a stray character, not the end of a line.
             rows = csv.reader(io.StringIO(re.sub(r"\r(?!\n)", " ", text), newline=""))
@@ -90,11 +93,40 @@ def _decode_csv(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                                    columns=["source_file", "line_no", "fields"])
 
 
+def _decode_csv_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Lines that are one record each."""
+    csv.field_size_limit(1 << 30)
+    for batch in batches:
+        lines = [bytes(line).decode("utf-8-sig", "replace").removesuffix("\r").replace("\r", " ")
+                 for line in batch["value"]]
+        yield pd.DataFrame({"source_file": batch["source_file"], "line_no": batch["line_no"],
+                            "fields": pd.Series(list(csv.reader(lines)), batch.index, object)})
+
+
 def read_csv_rows(spark: SparkSession, path: str) -> DataFrame:
-    """Every record of every CSV file as an array of text fields, numbered from 1."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(path)
-    return files.select("path", "content").mapInPandas(
-        _decode_csv, "source_file string, line_no int, fields array<string>")
+    """Every record of every CSV file as an array of text fields, numbered from 1.
+
+    A first pass finds the files in which some quote is not closed on its line
+    or stands within a value.  Those are read whole, all others line by line.
+    """
+    schema = "source_file string, line_no int, fields array<string>"
+    listed = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(path).select(
+        "path", F.input_file_name().alias("source_file"))
+    open_quotes = spark.read.option("lineSep", "\n").option("pathGlobFilter", "*.csv").text(path).select(
+        F.input_file_name().alias("source_file"), "value").where(
+        F.regexp_replace("value", CLOSED_VALUE, "$1").contains('"')).select("source_file").distinct()
+    # File names only, which Spark's driver lists for every scan anyway.
+    names: dict[bool, list[str]] = {True: [], False: []}
+    for file in listed.join(open_quotes.withColumn("whole", F.lit(True)), "source_file", "left").toLocalIterator():
+        names[bool(file.whole)].append(re.sub(r"([\\{}\[\]*?])", r"\\\1", file.path))
+    rows = spark.createDataFrame([], schema)
+    if names[True]:
+        rows = rows.unionByName(spark.read.format("binaryFile").load(names[True]).select(
+            F.input_file_name().alias("source_file"), "content").mapInPandas(_decode_csv, schema))
+    if names[False]:
+        rows = rows.unionByName(_numbered_lines(spark, names[False]).select(
+            "source_file", "line_no", F.col("value").cast("binary").alias("value")).mapInPandas(_decode_csv_lines, schema))
+    return rows
 
 
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",

@@ -174,6 +174,24 @@ def test_missing_stays_are_numbered(spark, sf_small):
     assert [r.numero_sejour for r in rows] == sorted(r.numero_sejour for r in rows)
 
 
+def test_large_csv_lists_are_split_and_quoted_ones_read_whole(spark, tmp_path):
+    # Made-up lists: odd names, a byte order mark, carriage returns, blank lines and invalid UTF-8.
+    plain = b'\xef\xbb\xbf"comment","sejour"\r\n"a, b","1"\r\n\r\n\xff,2\r\n' + b"".join(b'"",%d\n' % k for k in range(3, 5000))
+    (tmp_path / "a [1] x.csv").write_bytes(plain)
+    (tmp_path / "b.csv").write_bytes(b'"comment","sejour"\n"say ""yes""\n","8"\n5" wide,"9"\n')
+    (tmp_path / "empty.csv").write_bytes(b"")
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        found = read_stay_ids_csv(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+    lists = {name: sorted((r.line_no, r.stay_no) for r in found if r.source_file.endswith(name)) for name in ("x.csv", "b.csv")}
+    assert lists["x.csv"] == [(1, 1), *((k + 1, k) for k in range(2, 5000))]
+    assert lists["b.csv"] == [(1, 8), (2, 9)]
+    assert len(found) == 5001
+
+
 def test_csv_values_may_hold_line_feeds(spark, tmp_path):
     # Made-up upload: a quoted line feed around a value and inside a comment.
     (tmp_path / "list_1.csv").write_bytes(b'"commentaire","sejour"\n"","123\n"\n"two\nlines","4"\r\n"","5"\n')
