@@ -127,6 +127,6 @@ class Mixture:
 
     def keep_selected(self, docs: DataFrame) -> DataFrame:
         """The rows of ``docs`` used at least once, once each, with their own columns."""
-        keyed = docs.withColumns({"_leaf": self._leaf(), "_row": F.xxhash64("doc_id", "text")})
-        return keyed.join(self.plan, "_leaf").where((self._used() > 0) & (self.tokens > 0)).select(
-            *(F.col(f"`{c}`") for c in docs.columns))
+        keyed = docs.select(F.struct("*").alias("doc"), self._leaf().alias("_leaf"),
+                            F.xxhash64("doc_id", "text").alias("_row"), self.tokens.alias("tokens"))
+        return keyed.join(self.plan, "_leaf").where((self._used() > 0) & (F.col("tokens") > 0)).select("doc.*")

@@ -279,6 +279,6 @@ def keep_representatives(docs: DataFrame, threshold: float = THRESHOLD) -> DataF
 
     All columns stay as they are.  Rows with null text are kept, once if repeated.
     """
-    kept = near_duplicates(docs, threshold).where("row_key = class_key").select(F.col("row_key").alias("_row")).distinct()
-    keyed = docs.withColumn("_row", _row_key())
-    return keyed.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
+    kept = near_duplicates(docs, threshold).where("row_key = class_key").select("row_key").distinct()
+    keyed = docs.select(F.struct("*").alias("doc"), _row_key().alias("row_key"))
+    return keyed.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select("doc.*")
