@@ -8,6 +8,7 @@ columns.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from letterlag.llm import decontaminate, language_id, ngram_join, token_files
 from letterlag.llm.jobs import MIXTURE_LEVELS, MIXTURE_WEIGHTS, table, tokenizer_file, with_domain
@@ -35,8 +36,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     No document is used twice, so that ids stay unique.
     """
-    mixture = Mixture(with_domain(docs), MIXTURE_LEVELS, MIXTURE_WEIGHTS, share=0.9, max_epochs=1)
-    return mixture.keep_selected(with_domain(docs)).select(*docs.columns)
+    # Own columns stay together, so that one called "domain" keeps its values.
+    rows = with_domain(docs.select(F.struct("*").alias("doc"), "doc_id", "text", "lang", "source"))
+    mixture = Mixture(rows, MIXTURE_LEVELS, MIXTURE_WEIGHTS, share=0.9, max_epochs=1)
+    return mixture.keep_selected(rows).select("doc.*")
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
