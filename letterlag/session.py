@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def build_session(master: str | None = None, app_name: str = "letterlag",
@@ -86,6 +87,17 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}/{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, name: str) -> Iterator[str]:
+    """A fresh shared folder for tables that only the block reads; it is deleted at the block's end."""
+    folder = run_folder(spark, name)
+    try:
+        yield folder
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+
+
 def read_if_present(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame | None:
     """The Parquet table at ``path``, or None if nothing was written there yet."""
     try:
@@ -119,6 +131,14 @@ def materialize(df: DataFrame, path: str, *partitions: str) -> DataFrame:
     Used where a result is consumed several times or must survive executor
     loss without recomputing a long plan.  It is read under its own schema,
     because a partitioned table without rows has no file to take one from.
+    The write's shuffle files are deleted as soon as it ends, not when the
+    driver next collects garbage, so that long jobs need less disk.
     """
-    df.write.mode("overwrite").partitionBy(*partitions).parquet(path)
+    conf = df.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP_CONF, "false")
+    conf.set(SHUFFLE_CLEANUP_CONF, "true")
+    try:
+        df.write.mode("overwrite").partitionBy(*partitions).parquet(path)
+    finally:
+        conf.set(SHUFFLE_CLEANUP_CONF, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
