@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from letterlag.session import materialize, run_folder
+from letterlag.session import materialize, run_folder, scratch_folder
 
 FUZZY_WORDS = 8
 ORDER = ("no_id", "doc_id", "row_key", "line_no")
@@ -94,17 +94,8 @@ def _neighbours(lines: DataFrame, fuzzy_words: int, folder: str) -> DataFrame:
             .select("line").distinct())
 
 
-def repeated_lines(docs: DataFrame, fuzzy_words: int = FUZZY_WORDS) -> DataFrame:
-    """The lines of ``docs`` (doc_id long, text string) that repeat an earlier one.
-
-    Returns ``row_key`` (hash of id and text) and ``line_no`` (from 0).  Lines
-    are ordered by document id, then by place.  A line of at least
-    ``fuzzy_words`` words also repeats an earlier one that differs by one word
-    inserted, deleted or replaced, even if that one is itself removed or shorter.  Blank
-    lines never repeat.  Null texts have no lines; rows repeated exactly count
-    as one document.
-    """
-    folder = run_folder(docs.sparkSession, "line-dedup")
+def _repeated(docs: DataFrame, fuzzy_words: int, folder: str) -> DataFrame:
+    """See :func:`repeated_lines`; what it reads lies in ``folder``."""
     rows = _split(docs)
     # An inner explode would split every text twice more, to filter on its line count.
     split = rows.select("doc_id", "row_key", F.posexplode_outer("lines").alias("line_no", "line"))
@@ -133,7 +124,21 @@ def repeated_lines(docs: DataFrame, fuzzy_words: int = FUZZY_WORDS) -> DataFrame
     numbered = materialize(texts.orderBy(*ORDER).select(
         F.monotonically_increasing_id().alias("line"), "row_key", "line_no", "words"), f"{folder}/candidates")
     fuzzy = _neighbours(numbered.select("line", "words"), fuzzy_words, folder).join(numbered, "line").select("row_key", "line_no")
-    return materialize(exact.union(fuzzy).distinct(), f"{folder}/repeated")
+    return exact.union(fuzzy).distinct()
+
+
+def repeated_lines(docs: DataFrame, fuzzy_words: int = FUZZY_WORDS) -> DataFrame:
+    """The lines of ``docs`` (doc_id long, text string) that repeat an earlier one.
+
+    Returns ``row_key`` (hash of id and text) and ``line_no`` (from 0).  Lines
+    are ordered by document id, then by place.  A line of at least
+    ``fuzzy_words`` words also repeats an earlier one that differs by one word
+    inserted, deleted or replaced, even if that one is itself removed or shorter.  Blank
+    lines never repeat.  Null texts have no lines; rows repeated exactly count
+    as one document.
+    """
+    with scratch_folder(docs.sparkSession, "line-dedup") as folder:
+        return materialize(_repeated(docs, fuzzy_words, folder), run_folder(docs.sparkSession, "repeated-lines"))
 
 
 def drop_repeated_lines(docs: DataFrame, fuzzy_words: int = FUZZY_WORDS) -> DataFrame:
