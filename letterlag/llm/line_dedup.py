@@ -17,13 +17,31 @@ from pyspark.sql.window import Window
 from letterlag.session import materialize, run_folder, scratch_folder
 
 FUZZY_WORDS = 8
+MARKS = 1 << 26
 ORDER = ("no_id", "doc_id", "row_key", "line_no")
 
 
-def _split(docs: DataFrame) -> DataFrame:
+def _keyed(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), F.xxhash64("doc_id", "text").alias("row_key"), "text")
+
+
+def _split(keyed: DataFrame) -> DataFrame:
     """The lines of each text as a column, so that later steps look them up instead of splitting again."""
-    return docs.select(F.col("doc_id").cast("long"), F.xxhash64("doc_id", "text").alias("row_key"),
-                       F.split("text", "\n").alias("lines"))
+    return keyed.select("doc_id", "row_key", F.split("text", "\n").alias("lines"))
+
+
+def _likely_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose ``row_key`` is in ``wanted``, and some others, found where they lie.
+
+    Keys share ``MARKS`` bits, so the broadcast bitmaps never exceed 8 MB.  The
+    more keys there are, the more other rows pass; a join has to follow.
+    """
+    mark = F.pmod("row_key", F.lit(MARKS)) + 1
+    place = F.bitmap_bit_position(mark)
+    marks = wanted.groupBy(F.bitmap_bucket_number(mark).alias("part")).agg(F.bitmap_construct_agg(place).alias("marks"))
+    byte = F.conv(F.hex(F.substring("marks", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return (rows.join(F.broadcast(marks), F.bitmap_bucket_number(mark) == F.col("part"))
+            .where(F.getbit(byte, (place % 8).cast("int")) == 1).select(*rows.columns))
 
 
 def _words(line: Column) -> Column:
@@ -96,9 +114,9 @@ def _neighbours(lines: DataFrame, fuzzy_words: int, folder: str) -> DataFrame:
 
 def _repeated(docs: DataFrame, fuzzy_words: int, folder: str) -> DataFrame:
     """See :func:`repeated_lines`; what it reads lies in ``folder``."""
-    rows = _split(docs)
+    keyed = _keyed(docs)
     # An inner explode would split every text twice more, to filter on its line count.
-    split = rows.select("doc_id", "row_key", F.posexplode_outer("lines").alias("line_no", "line"))
+    split = _split(keyed).select("doc_id", "row_key", F.posexplode_outer("lines").alias("line_no", "line"))
     words = split.where(F.trim("line") != "").select("doc_id", "row_key", "line_no", _words(F.col("line")).alias("words"))
     n = F.size("words")
     lines = materialize(words.select(
@@ -114,10 +132,10 @@ def _repeated(docs: DataFrame, fuzzy_words: int, folder: str) -> DataFrame:
     halves = firsts.select("key", "first.long", F.explode("first.halves").alias("half"))
     shared = halves.groupBy("half").agg(F.count("*").alias("n"), F.max("long").alias("long")).where("n > 1 AND long").select("half")
     near = halves.join(shared, "half").select("key").distinct()
-    # Written first, so that its size is known: while it is small, it goes to the texts and these stay where they are.
+    # Few texts hold such lines; only these are moved.
     wanted = materialize(firsts.join(near, "key").groupBy(F.col("first.row_key").alias("row_key"))
                          .agg(F.collect_list("first.line_no").alias("wanted")), f"{folder}/wanted")
-    texts = (rows.join(wanted, "row_key").select(
+    texts = (_split(_likely_among(keyed, wanted)).join(wanted, "row_key").select(
         F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key", "lines", F.explode("wanted").alias("line_no"))
         .select(*ORDER, _words(F.get("lines", "line_no")).alias("words")).dropDuplicates(ORDER))
     # Numbered in their order: one number stands for the line in each of its variants.
@@ -150,7 +168,7 @@ def drop_repeated_lines(docs: DataFrame, fuzzy_words: int = FUZZY_WORDS) -> Data
     """
     removed = repeated_lines(docs, fuzzy_words).groupBy("row_key").agg(F.collect_list("line_no").alias("removed"))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
-    return _split(docs).join(removed, "row_key", "left").select(
+    return _split(_keyed(docs)).join(removed, "row_key", "left").select(
         "doc_id",
         F.array_join(F.when(F.col("removed").isNull(), F.col("lines"))
                      .otherwise(F.transform(kept, lambda i: F.get("lines", i))), "\n").alias("text"),

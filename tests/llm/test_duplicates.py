@@ -118,6 +118,16 @@ def test_a_line_repeats_a_shorter_one_but_for_a_word(documents):
     assert got == {1: 0, 20: 0} | {k + 2: 1 for k in range(8)}
 
 
+def test_the_texts_sought_pass_the_bitmap_even_when_it_is_full(documents, monkeypatch):
+    keyed = line_dedup._keyed(documents(*((k, WORDS[k]) for k in range(60)), (None, None)))
+    wanted = keyed.where("doc_id % 3 = 0 OR doc_id IS NULL")
+    sought = {r.row_key for r in wanted.collect()}
+    assert {r.row_key for r in line_dedup._likely_among(keyed, wanted).collect()} == sought
+    assert line_dedup._likely_among(keyed, wanted.where("false")).count() == 0
+    monkeypatch.setattr(line_dedup, "MARKS", 4)
+    assert line_dedup._likely_among(keyed, wanted).count() == 61
+
+
 def test_lines_of_odd_rows(documents):
     docs = documents((2, "a b\n\na b"), (1, None), (3, ""), (None, "x"), (4, "x"))
     got = {(r.doc_id, r.text, r.n_lines, r.n_removed) for r in line_dedup.drop_repeated_lines(docs).collect()}
