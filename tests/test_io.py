@@ -5,6 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from letterlag.session import SHUFFLE_CLEANUP_CONF, materialize, scratch_folder
 from letterlag.sources import records as R
 from letterlag.sources.stay_lists import (read_csv_rows, read_stay_ids_csv, read_stay_ids_text,
                                           read_stay_ids_xlsx, read_xlsx_rows, unusable_lists)
@@ -233,3 +234,12 @@ def test_missing_extract_columns_are_all_named(spark):
     rows = spark.createDataFrame([(1,)], "Sejour long")
     with pytest.raises(ValueError, match="letters: sejour.*deliveries: role"):
         delays_from_extracts(rows, rows, {"stay_no": "sejour"}, {"stay_no": "Sejour", "recipient_role": "role"})
+
+
+def test_scratch_tables_are_gone_after_their_block(spark):
+    before = spark.conf.get(SHUFFLE_CLEANUP_CONF)
+    with scratch_folder(spark, "scratch-test") as folder:
+        assert materialize(spark.range(10).repartition(3), f"{folder}/numbers").count() == 10
+        assert os.path.exists(folder.removeprefix("file:"))
+    assert not os.path.exists(folder.removeprefix("file:"))
+    assert spark.conf.get(SHUFFLE_CLEANUP_CONF) == before
