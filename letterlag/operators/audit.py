@@ -52,7 +52,9 @@ def misaddressed_deliveries(deliveries: DataFrame, stays: DataFrame, patients: D
     owners = (stays.join(patients, "patient_id").select("stay_no", numeric_key("patient_no").alias("patient_key"))
               .where(F.col("patient_key").isNotNull()).distinct())
     expected = owners.groupBy("stay_no").agg(F.min("patient_key").alias("expected_key"))
-    letters = filter_letter_deliveries(deliveries, rules).withColumn("patient_key", numeric_key("patient_no"))
+    # No stay has a number below 1, but many deliveries do; they would all meet in one task.
+    letters = filter_letter_deliveries(deliveries.where("stay_no > 0"), rules).withColumn(
+        "patient_key", numeric_key("patient_no"))
     # Few rows pass the first comparison; only they are held against all owners of the number.
     return (letters.join(expected, "stay_no").where(F.col("patient_key") != F.col("expected_key"))
             .join(owners, ["stay_no", "patient_key"], "left_anti")
