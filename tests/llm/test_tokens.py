@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from letterlag.llm import neighbours, token_counts, token_files
 
@@ -39,6 +39,32 @@ def test_token_files_hold_what_the_tokenizer_gives(documents, spark, vocabulary,
             assert r.crc == zlib.crc32(np.array(r.ids, "<u4").tobytes())
 
 
+def encoded(documents, spark, texts, vocabulary, path):
+    token_files.write_tokens(documents(*enumerate(texts)), path, vocabulary)
+    return {r.doc_id: list(r.ids) for r in token_files.read_tokens(spark, path).collect()}
+
+
+def test_token_files_of_mixed_signs(documents, spark, vocabulary, tmp_path):
+    plain, random_ = Tokenizer.from_file(vocabulary), random.Random(8)
+    # Made-up texts, in which every kind of sign stands beside every other.
+    signs = ["a", "Ab", "é", "É", "×", " ", " ", "  ", "\n", "\n\n", "\r\n", "\t", ".", ",", "!", "'", "'s", "n't", "12", "٣", "你好", "\u00a0",
+             "\u3000", "\u0085", "\u0301", "ß", "ж", "Ω", "ʰ", "😀", "<|endoftext|>", "<|", "_", "\x1c", "ª", "\u200b"]
+    texts = ["".join(random_.choices(signs, k=random_.randrange(25))) for _ in range(20_000)]
+    found = encoded(documents, spark, texts, vocabulary, str(tmp_path / "tokens"))
+    assert found == {k: [*plain.encode(text, add_special_tokens=False).ids, 0] for k, text in enumerate(texts)}
+
+
+def test_token_files_of_a_vocabulary_with_tokens_across_words(documents, spark, tmp_path):
+    signs = [*token_counts.byte_signs().values(), "aĠ", "aĠb"]
+    tokenizer = Tokenizer(models.BPE({sign: k for k, sign in enumerate(signs)}, [("a", "Ġ"), ("aĠ", "b")]))
+    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    tokenizer.save(str(tmp_path / "vocabulary.json"))
+    texts = ["a b", "ca bc a b", "b a"]
+    found = encoded(documents, spark, texts, str(tmp_path / "vocabulary.json"), str(tmp_path / "tokens"))
+    assert found[0] == [signs.index("aĠb"), 0]
+    assert found == {k: [*tokenizer.encode(text).ids, 0] for k, text in enumerate(texts)}
+
+
 def test_token_files_can_be_read_in_parts(documents, spark, vocabulary, tmp_path):
     path = tmp_path / "tokens"
     token_files.write_tokens(documents(*((k, f"word {k} " * 50) for k in range(5000))).coalesce(1), str(path), vocabulary)
