@@ -48,3 +48,8 @@ def test_a_period_without_discharges_gives_an_empty_suite(spark, sf_small, tmp_p
     counts = {r.report: r.rows for r in run_report_suite(
         spark, sf_small, str(tmp_path / "suite"), "1999-01-01", "1999-01-31").collect()}
     assert counts["cohort"] == counts["delays"] == counts["scorecard"] == 0
+
+
+def test_preset_periods_are_read_from_stays_found_once(spark, sf_small):
+    plan = _plan(jobs.filter_period_preset(spark, sf_small))
+    assert "Join" not in plan and "segments.parquet" not in plan
