@@ -91,11 +91,12 @@ def recover_delivery_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     t = HospitalTables(spark, data_dir)
     folder = run_folder(spark, "recover_delivery_stays")
-    letters = materialize(recovery.recover_stays(filter_letter_deliveries(t.deliveries), t.stays, t.segments, t.patients),
-                          f"{folder}/candidates")
-    letters.withColumn("stay_no", F.coalesce("found_stay_no", "stay_no")).select(*t.deliveries.columns).write.parquet(
-        f"{folder}/deliveries")
-    return letters.where("lost").select("document_id", "recipient_id", "sent_on", "stay_no", "patient_no", "candidates", "found_stay_no")
+    letters = recovery.recover_stays(filter_letter_deliveries(t.deliveries), t.stays, t.segments, t.patients)
+    lost = materialize(letters.where("lost"), f"{folder}/candidates")
+    found = lost.withColumn("stay_no", F.coalesce("found_stay_no", "stay_no"))
+    columns = t.deliveries.columns
+    letters.where("NOT lost").select(*columns).unionByName(found.select(*columns)).write.parquet(f"{folder}/deliveries")
+    return lost.select("document_id", "recipient_id", "sent_on", "stay_no", "patient_no", "candidates", "found_stay_no")
 
 
 RECOVER_DELIVERY_STAYS_SQL = """WITH

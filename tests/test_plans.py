@@ -53,3 +53,30 @@ def test_a_period_without_discharges_gives_an_empty_suite(spark, sf_small, tmp_p
 def test_preset_periods_are_read_from_stays_found_once(spark, sf_small):
     plan = _plan(jobs.filter_period_preset(spark, sf_small))
     assert "Join" not in plan and "segments.parquet" not in plan
+
+
+def test_letters_with_a_known_stay_are_not_moved_to_find_the_others(spark, sf_small):
+    from letterlag.operators.recovery import recover_stays
+    from letterlag.sources.tables import HospitalTables
+    t = HospitalTables(spark, sf_small)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(recover_stays(t.deliveries, t.stays, t.segments, t.patients).where("NOT lost"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" not in plan and "hashpartitioning" not in plan
+
+
+def test_recovered_deliveries_are_written_with_all_others(spark, odd_dir, tmp_path, monkeypatch):
+    from letterlag.operators.deliveries import filter_letter_deliveries
+    from letterlag.plans import comparison
+    from letterlag.sources.tables import HospitalTables
+    monkeypatch.setattr(comparison, "run_folder", lambda *_: str(tmp_path))
+    report = comparison.recover_delivery_stays(spark, odd_dir)
+    t = HospitalTables(spark, odd_dir)
+    written, letters = spark.read.parquet(str(tmp_path / "deliveries")), filter_letter_deliveries(t.deliveries)
+    assert written.columns == letters.columns
+    others = [c for c in letters.columns if c != "stay_no"]
+    assert written.select(others).exceptAll(letters.select(others)).isEmpty() and written.count() == letters.count()
+    still_lost = written.join(t.stays, "stay_no", "left_anti").count()
+    assert still_lost == report.where("found_stay_no IS NULL").count() < report.count()
