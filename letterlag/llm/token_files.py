@@ -32,6 +32,7 @@ from letterlag.llm.token_counts import byte_signs
 
 BYTES_AT_ONCE = 8_000_000
 WORDS_AT_ONCE = 300
+BLOCK = 1 << 18
 WRITE_OPTIONS = {
     "parquet.writer.version": "PARQUET_2_0",  # delta encoding where there is no dictionary
     "parquet.enable.dictionary": "true",
@@ -116,7 +117,9 @@ def _encoder(path: str, end_id: int) -> Callable[[pa.StringArray], pa.ListArray]
 
     def encode(texts: pa.StringArray) -> pa.ListArray:
         data, bounds = _buffers(texts)
-        cuts = np.append(_cuts(data) if splits else np.zeros(len(data), bool), True)
+        cuts = np.zeros(len(data) + 1, bool)
+        for k in range(0, len(data) if splits else 0, BLOCK):  # a cut depends on its byte and the three before
+            cuts[k:min(k + BLOCK, len(data))] = _cuts(data[max(k - 3, 0):k + BLOCK])[min(k, 3):]
         if splits and added:
             for k in np.flatnonzero(pc.match_substring_regex(texts, added)):
                 cuts[bounds[k]:bounds[k + 1]] = False
@@ -129,7 +132,7 @@ def _encoder(path: str, end_id: int) -> Callable[[pa.StringArray], pa.ListArray]
         known = pa.concat_arrays([
             encode_words(pieces.dictionary.filter(spaced)),
             _lists([e.ids for e in tokenizer.encode_batch_fast(others, add_special_tokens=False)]), _lists([[end_id]])])
-        place = np.empty(len(pieces.dictionary), np.int64)
+        place = np.empty(len(pieces.dictionary), np.int32)
         place[np.argsort(~spaced.to_numpy(zero_copy_only=False), kind="stable")] = np.arange(len(place))
         ends = np.searchsorted(starts, bounds[1:])
         ids = known.take(pa.array(np.insert(place[pieces.indices.to_numpy()], ends, len(place))))
@@ -164,6 +167,8 @@ def _encode(tokenizer: str, end_id: int) -> Callable[[Iterator[pa.RecordBatch]],
                     [batch["doc_id"][first:last], pa.array(np.full(len(ids), file_no, np.int32)), pa.array(ends - sizes),
                      pa.array(sizes), ids], ["doc_id", "file_no", "start_in_file", "n_tokens", "ids"])
                 first, start = last, int(ends[-1])
+                del ids
+                pa.default_memory_pool().release_unused()
 
     return encode
 

@@ -1,7 +1,8 @@
 """Physical plan checks: filters and columns reach the scans, no Python in
 the relational reports, no row-pair explosion, partial top-1 per group."""
 
-from letterlag.plans import jobs
+from cases import CaseBuilder
+from letterlag.plans import comparison, jobs
 
 
 def _plan(df) -> str:
@@ -67,16 +68,16 @@ def test_letters_with_a_known_stay_are_not_moved_to_find_the_others(spark, sf_sm
     assert "SortMergeJoin" not in plan and "hashpartitioning" not in plan
 
 
-def test_recovered_deliveries_are_written_with_all_others(spark, odd_dir, tmp_path, monkeypatch):
-    from letterlag.operators.deliveries import filter_letter_deliveries
-    from letterlag.plans import comparison
-    from letterlag.sources.tables import HospitalTables
-    monkeypatch.setattr(comparison, "run_folder", lambda *_: str(tmp_path))
-    report = comparison.recover_delivery_stays(spark, odd_dir)
-    t = HospitalTables(spark, odd_dir)
-    written, letters = spark.read.parquet(str(tmp_path / "deliveries")), filter_letter_deliveries(t.deliveries)
-    assert written.columns == letters.columns
-    others = [c for c in letters.columns if c != "stay_no"]
-    assert written.select(others).exceptAll(letters.select(others)).isEmpty() and written.count() == letters.count()
-    still_lost = written.join(t.stays, "stay_no", "left_anti").count()
-    assert still_lost == report.where("found_stay_no IS NULL").count() < report.count()
+def test_recovered_deliveries_are_written_with_all_others(spark, tmp_path, monkeypatch):
+    case = CaseBuilder()
+    case.stay(1)
+    case.stay(2)
+    case.gateway(1, None)
+    case.gateway(7, None, patient_no="2")
+    case.gateway(8, None, patient_no="9")
+    monkeypatch.setattr(comparison, "run_folder", lambda *_: str(tmp_path / "run"))
+    report = comparison.recover_delivery_stays(spark, case.write(spark, str(tmp_path / "tables")))
+    assert sorted((r.stay_no, r.candidates, r.found_stay_no) for r in report.collect()) == [(1007, 1, 1002), (1008, 0, None)]
+    written = spark.read.parquet(str(tmp_path / "run" / "deliveries"))
+    assert sorted((r.document_id, r.stay_no) for r in written.collect()) == [
+        ("GW000000000000", 1001), ("GW000000000001", 1002), ("GW000000000002", 1008)]
